@@ -55,6 +55,36 @@ def read_landing(spark: SparkSession, spec: DatasetSpec, files: DataFrame) -> Da
     return read_parquet(spark, paths, business)
 
 
+def count_source(spark: SparkSession, spec: DatasetSpec, storage_root: str = "") -> int:
+    """Rows of every data file now in the dataset's landing location, loaded or not."""
+    if spec.is_single_file:
+        files = single_file_manifest(spark, spec.source_loc, storage_root)
+    else:
+        files = landing_manifest(spark, spec.source_loc, spec.file_format, storage_root)
+    return read_landing(spark, spec, files).count()
+
+
+def evolve_target(spark: SparkSession, spec: DatasetSpec, files: DataFrame) -> list[str]:
+    """Add to the target the columns its landing files carry and it lacks (schema evolution).
+
+    The files' schema is the union of their Parquet footers, or the CSV header names.
+    """
+    from ingestkit.functions.columns import HISTORY_COLUMNS, LINEAGE_COLUMNS
+    from ingestkit.operators.writes import evolve_schema
+    from ingestkit.sources.files import infer_parquet_schema
+
+    listed = files.select("file_path", "size_bytes").collect()
+    paths = [r["file_path"] for r in listed if r["size_bytes"] > 0]
+    if not paths or spec.file_format != "parquet":
+        return []
+    incoming = infer_parquet_schema(spark, paths)
+    skip = set(LINEAGE_COLUMNS) | set(HISTORY_COLUMNS)
+    from pyspark.sql import types as T
+
+    extra = T.StructType([f for f in incoming.fields if f.name not in skip])
+    return evolve_schema(spark, spec.target_table, extra)
+
+
 def _pending_run(spark: SparkSession, runs_dir: str) -> str | None:
     for run_id in reversed(list_names(spark, runs_dir)):
         run_dir = f"{runs_dir}/{run_id}"
@@ -73,6 +103,7 @@ def batch_load(
     state_dir: str,
     audit_table: str,
     clock: Callable[[], datetime],
+    evolve: bool = False,
 ) -> DataFrame:
     """Load every data file present in one batch run and return the run's audit row.
 
@@ -107,6 +138,8 @@ def batch_load(
         )
     else:
         now = start
+        if evolve:
+            evolve_target(spark, spec, files)
         before = count_rows(spark, target)
         if files.isEmpty():
             # nothing landed: leave the target alone and record an empty, balanced run
@@ -150,12 +183,14 @@ def ingest(
     audit_table: str = AUDIT_TABLE,
     clock: Callable[[], datetime] = utc_now,
     max_files: int | None = None,
+    evolve_schema: bool = False,
 ) -> DataFrame:
     """Run one dataset on its configured path and return its audit row.
 
     ``storage_root`` prefixes the spec's logical landing and archive locations.  ``state_root``
     holds manifests, checkpoints and move plans (default: under ``spark.checkpoint.dir``).
-    ``max_files`` bounds the files per micro-batch of a discovery load.
+    ``max_files`` bounds the files per micro-batch of a discovery load.  With ``evolve_schema``
+    a batch load first adds to the target the columns its files carry and it lacks.
     """
     start = clock()
     if spec.problems():
@@ -165,7 +200,7 @@ def ingest(
     if spec.processing_type == "structured_api":
         return batch_load(
             spark, spec, storage_root=storage_root, state_dir=state_dir,
-            audit_table=audit_table, clock=clock,
+            audit_table=audit_table, clock=clock, evolve=evolve_schema,
         )
     from ingestkit.streaming.file_stream import stream_load
 

@@ -24,6 +24,8 @@ from ingestkit.functions.parsing import strict_cast
 from ingestkit.spec import CsvDialect
 
 FILE_COLUMN = "_source_file"
+# Record position inside a landing file: the split a record was read from, then its order in it.
+POSITION_COLUMNS = ("_block_start", "_record_pos")
 
 
 def text_schema(schema: T.StructType) -> T.StructType:
@@ -59,19 +61,32 @@ def read_csv(
     dialect: CsvDialect,
     *,
     with_file: bool = False,
+    with_position: bool = False,
 ) -> DataFrame:
     """Read CSV files typed by ``schema``'s columns, bound by position.
 
     One row per record; unparseable, empty or missing fields are null and surplus fields are
-    dropped.  With ``with_file`` the physical file path is kept in ``_source_file``.
+    dropped.  With ``with_file`` the physical file path is kept in ``_source_file``.  With
+    ``with_position`` each record also gets its place in the file: ``_block_start`` (offset of the
+    split it was read from) and ``_record_pos`` (increasing along the split), which together order
+    a file's records as written, also when a large file is read in several splits.
     """
+    keep = ((FILE_COLUMN,) if with_file or with_position else ()) + (
+        POSITION_COLUMNS if with_position else ()
+    )
     if not paths:
         out = empty_frame(spark, schema)
-        return out.withColumn(FILE_COLUMN, F.lit(None).cast("string")) if with_file else out
+        for k in keep:
+            out = out.withColumn(k, F.lit(None).cast("string" if k == FILE_COLUMN else "bigint"))
+        return out
     raw = spark.read.schema(text_schema(schema)).options(**dialect.reader_options()).csv(paths)
-    if with_file:
+    if keep:
         raw = raw.withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
-    return type_text_columns(raw, schema, (FILE_COLUMN,) if with_file else ())
+    if with_position:
+        raw = raw.withColumn("_block_start", F.col("_metadata.file_block_start")).withColumn(
+            "_record_pos", F.monotonically_increasing_id()
+        )
+    return type_text_columns(raw, schema, keep)
 
 
 def parquet_read_schema(spark: SparkSession, paths: list[str], target: T.StructType) -> T.StructType:
