@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from ingestkit.spec import DatasetSpec
 from ingestkit.storage import join_path, path_exists
+from ingestkit.taskfs import task_filesystem
 
 
 @dataclass(frozen=True)
@@ -104,21 +105,6 @@ MOVE_SCHEMA = T.StructType(
 )
 
 
-def _filesystem(path: str):
-    import pyarrow.fs as pafs
-
-    if path.startswith("file:"):
-        local = "/" + path[len("file:"):].lstrip("/")
-        return pafs.LocalFileSystem(), local
-    if "://" not in path:
-        return pafs.LocalFileSystem(), path
-    scheme, rest = path.split("://", 1)
-    if scheme in ("s3a", "s3n"):
-        scheme = "s3"
-    fs, p = pafs.FileSystem.from_uri(f"{scheme}://{rest}")
-    return fs, p
-
-
 def _move_partition(batches):
     import pandas as pd
     import pyarrow.fs as pafs
@@ -126,8 +112,8 @@ def _move_partition(batches):
     for pdf in batches:
         moved = []
         for src, dst in zip(pdf["source_file"], pdf["destination_file"]):
-            fs, s = _filesystem(src)
-            _, d = _filesystem(dst)
+            fs, s = task_filesystem(src)
+            _, d = task_filesystem(dst)
             s_info, d_info = fs.get_file_info([s, d])
             missing = pafs.FileType.NotFound
             if s_info.type != missing and d_info.type == missing:

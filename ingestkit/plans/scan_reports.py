@@ -194,22 +194,35 @@ def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Approximate distinct non-null counts per top-level scalar column.
 
-    One HyperLogLog++ pass estimates every column (relative error ``rsd``).  Columns whose
-    estimate is small are counted exactly in a second single-pass aggregate of value sets; the
-    sets are bounded by the small estimate, so they stay small in memory and in the shuffle.
+    The table is unpivoted to (column, value-as-text) pairs and one HyperLogLog++ sketch is kept
+    per column (relative error ``rsd``); sketches merge map-side, so only a sketch per column and
+    partition is shuffled.  Columns whose estimate is small are then counted exactly from value
+    sets, which the small estimate bounds.
     """
     scalar = [
         f.name for f in df.schema.fields
         if not isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))
     ]
-    est = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(c) for c in scalar]).first()
-    small = [c for c in scalar if est[c] < exact_below * 2]
-    exact = {}
-    if small:
-        row = df.agg(*[F.size(F.collect_set(F.col(f"`{c}`"))).alias(c) for c in small]).first()
-        exact = {c: row[c] for c in small}
-    values = [(c, int(exact.get(c, est[c]))) for c in scalar]
-    return df.sparkSession.createDataFrame(values, "column_name string, approx_distinct bigint")
+    pairs = df.select(
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
+                  for c in scalar]
+            )
+        )
+    )
+    estimates = pairs.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).alias("estimate")
+    )
+    small = estimates.where(F.col("estimate") < exact_below * 2).select("column_name")
+    exact = (
+        pairs.join(F.broadcast(small), "column_name", "left_semi")
+        .groupBy("column_name")
+        .agg(F.size(F.collect_set("value")).cast("bigint").alias("exact"))
+    )
+    return estimates.join(exact, "column_name", "left").select(
+        "column_name", F.coalesce("exact", "estimate").cast("bigint").alias("approx_distinct")
+    )
 
 
 def column_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

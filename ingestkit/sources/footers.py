@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ingestkit.taskfs import task_filesystem
+
 FOOTER_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType(), False),
@@ -61,8 +63,6 @@ def _read_footers(batches):
     import pandas as pd
     import pyarrow.parquet as pq
 
-    from ingestkit.operators.archive import _filesystem
-
     for pdf in batches:
         cols, types = [], []
         for p, size in zip(pdf["file_path"], pdf["size_bytes"]):
@@ -70,7 +70,7 @@ def _read_footers(batches):
                 cols.append([])
                 types.append([])
                 continue
-            fs, local = _filesystem(p)
+            fs, local = task_filesystem(p)
             with fs.open_input_file(local) as fh:
                 schema = pq.read_schema(fh)
             cols.append(list(schema.names))

@@ -78,13 +78,16 @@ def landing_manifest(
     """List a landing folder's data files: folder, name, path (logical), file_path (physical),
     size_bytes and modified_at.  Empty files are listed; a missing folder lists nothing."""
     physical = join_path(storage_root, source_loc)
-    entries = list_entries(spark, physical)
+    entries = list_entries(spark, physical).withColumn(
+        "path", F.concat(F.lit(source_loc), F.col("name"))
+    )
+    # the rules look at the landing path, never at where the landing zone is mounted
     return entries.where(
-        ~F.col("is_dir") & is_data_file(F.col("name"), F.col("file_path"), file_format)
+        ~F.col("is_dir") & is_data_file(F.col("name"), F.col("path"), file_format)
     ).select(
         F.lit(source_loc).alias("folder"),
         "name",
-        F.concat(F.lit(source_loc), F.col("name")).alias("path"),
+        "path",
         "file_path",
         "size_bytes",
         "modified_at",

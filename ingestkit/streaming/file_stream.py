@@ -197,7 +197,8 @@ def micro_batch_report(spark: SparkSession, state_dir: str) -> DataFrame:
     records = batch_records(spark, state_dir, gens[-1] if gens else None)
     from pyspark.sql import Window
 
-    w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # one record per micro-batch: a single ordered window over them is small
+    w = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return records.select(
         F.col("batch_id").alias("batch_no"),
         F.size("files").cast("bigint").alias("files"),
