@@ -7,8 +7,10 @@ micro-batch takes everything new.
 
 Each micro-batch is written by ``foreachBatch`` into its own ``_load_id`` partition with a static
 partition overwrite, which makes a replayed micro-batch idempotent.  Per micro-batch the files
-read and the rows written are recorded in the dataset's state folder; they drive the audit row,
-the archive and the micro-batch report.
+read and the rows written are observed on the write (one pass) and recorded in the dataset's
+state folder; they drive the audit row, the archive and the micro-batch report.  A file with no
+rows (an empty file) contributes nothing a scan can see, so it is neither counted nor archived by
+a stream load.
 
 A full load starts a new checkpoint generation (the old one is kept, never deleted), loads every
 file present, and then detaches every partition of earlier generations.
@@ -30,7 +32,7 @@ from pyspark.sql import types as T
 from ingestkit.operators.counts import Reconciliation
 from ingestkit.operators.loads import finish_run, load_json, save_json, shape_batch
 from ingestkit.operators.writes import detach_partitions, load_partitions, write_batch
-from ingestkit.sources.files import bind_parquet, text_schema, type_text_columns
+from ingestkit.sources.files import FILE_COLUMN, bind_parquet, text_schema, type_text_columns
 from ingestkit.spec import DATA_SUFFIXES, DatasetSpec
 from ingestkit.storage import join_path, list_names, path_exists, read_text, write_text
 from ingestkit.tables import business_schema, count_rows, table_schema
@@ -100,9 +102,11 @@ def open_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if spec.file_format == "csv":
         raw = reader.schema(text_schema(business)).options(**spec.dialect.reader_options()).csv(folder)
-        return type_text_columns(raw, business)
+        raw = raw.withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
+        return type_text_columns(raw, business, (FILE_COLUMN,))
     raw = reader.schema(_stream_read_schema(spark, folder, business)).parquet(folder)
-    return bind_parquet(raw, business)
+    raw = raw.withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
+    return bind_parquet(raw, business, (FILE_COLUMN,))
 
 
 def batch_records(spark: SparkSession, state_dir: str, generation: int | None = None) -> DataFrame:
@@ -145,11 +149,17 @@ def stream_load(
     before = count_rows(spark, target)
 
     def write_micro_batch(batch: DataFrame, batch_id: int) -> None:
-        files = sorted(batch.inputFiles())
+        # rows and files of the micro-batch are observed on the write itself: one pass
         observed = Observation(f"rows_{uuid.uuid4().hex}")
-        batch = batch.observe(observed, F.count(F.lit(1)).alias("rows"))
+        batch = batch.observe(
+            observed,
+            F.count(F.lit(1)).alias("rows"),
+            F.collect_set(FILE_COLUMN).alias("files"),
+        )
         write_batch(batch, target, f"g{generation:06d}-b{batch_id:09d}", replace_all=False)
-        rows = int(observed.get["rows"]) if files else 0
+        metrics = observed.get
+        rows = int(metrics["rows"])
+        files = sorted(metrics["files"] or [])
         record = {
             "generation": generation, "batch_id": batch_id, "run_id": run_id,
             "files": files, "rows": rows,
