@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 def _field_pattern(delimiter: str, quote: str, escape: str) -> str:
     d, q, e = re.escape(delimiter), re.escape(quote), re.escape(escape)
+    # "unrolled" loops with possessive quantifiers: the JVM's regex engine recurses once per
+    # repetition of an alternation, which overflows the stack on fields of several KB
     if escape == quote:
-        quoted = f"{q}(?:[^{q}]|{q}{q})*{q}"
+        quoted = f"{q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q}"
     else:
-        quoted = f"{q}(?:[^{q}{e}]|{e}.)*{q}"
+        quoted = f"{q}[^{q}{e}]*+(?:{e}.[^{q}{e}]*+)*+{q}"
     # a field starts the line or follows a delimiter; quoted text may be followed by stray text
     return f"(?:^|{d})({quoted}[^{d}]*|[^{d}]*)"
 
@@ -33,12 +35,12 @@ def split_fields(line: Column, delimiter: str = ",", quote: str = '"', escape: s
 def unquote(field: Column, quote: str = '"', escape: str = "\\") -> Column:
     """Strip the surrounding quotes of a field and resolve escapes inside them."""
     q = re.escape(quote)
-    inner = F.regexp_extract(field, f"^{q}(.*){q}$", 1)
+    inner = F.regexp_extract(field, f"(?s)^{q}(.*){q}$", 1)
     if escape == quote:
         resolved = F.regexp_replace(inner, q + q, quote)
     else:
-        resolved = F.regexp_replace(inner, re.escape(escape) + "(.)", "$1")
-    return F.when(field.rlike(f"^{q}.*{q}$"), resolved).otherwise(field)
+        resolved = F.regexp_replace(inner, "(?s)" + re.escape(escape) + "(.)", "$1")
+    return F.when(field.rlike(f"(?s)^{q}.*{q}$"), resolved).otherwise(field)
 
 
 def field_count(line: Column, delimiter: str = ",", quote: str = '"', escape: str = "\\") -> Column:
