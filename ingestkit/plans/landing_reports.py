@@ -279,23 +279,25 @@ def quarantine(
     """Classify raw single-line CSV records: ``reason`` is null for a good line, else
     ``field_count`` or ``type:<first failing column>``.
 
-    Fields are split and unquoted once into an array; each column's type test then reads one
-    array element, which keeps the generated code small.
+    The field count comes from the JVM field splitter; the values are parsed by Spark's own CSV
+    parser (``from_csv``, the parser the loads use), so quotes and escapes resolve exactly as they
+    do when the line is loaded.  The parsed record is bound once, as a lambda variable, so a
+    filter on ``reason`` pushed below this projection still parses each line once.
     """
-    fields = split_fields(strip_cr(F.col("line")), delimiter, quote, escape)
-    unquoted = F.transform(fields, lambda x: unquote(x, quote, escape))
-    staged = lines.withColumn("_fields", unquoted)
-    flags = [
-        fails_type(F.get(F.col("_fields"), i), f.dataType).alias(f"_bad{i}")
-        for i, f in enumerate(schema.fields)
-    ]
-    flagged = staged.select("*", F.size("_fields").alias("_n"), *flags)
-    first_bad = F.coalesce(
-        *[F.when(F.col(f"_bad{i}"), F.lit(f"type:{f.name}")) for i, f in enumerate(schema.fields)]
-    )
-    reason = F.when(F.col("_n") != len(schema.fields), F.lit("field_count")).otherwise(first_bad)
-    helper = ["_fields", "_n", *[f"_bad{i}" for i in range(len(schema.fields))]]
-    return flagged.withColumn("reason", reason).drop(*helper)
+    text = strip_cr(F.col("line"))
+    ddl = ", ".join(f"`{f.name}` STRING" for f in schema.fields)
+    options = {"sep": delimiter, "quote": quote, "escape": escape, "mode": "PERMISSIVE"}
+    n = F.size(split_fields(text, delimiter, quote, escape))
+
+    def classify(record):
+        first_bad = F.coalesce(
+            *[F.when(fails_type(record.getField(f.name), f.dataType), F.lit(f"type:{f.name}"))
+              for f in schema.fields]
+        )
+        return F.when(n != len(schema.fields), F.lit("field_count")).otherwise(first_bad)
+
+    reason = F.transform(F.array(F.from_csv(text, ddl, options)), classify)[0]
+    return lines.withColumn("reason", reason)
 
 
 def quarantine_malformed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
