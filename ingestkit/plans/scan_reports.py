@@ -3,9 +3,9 @@
 The scan table is the largest landed table and one shipper account holds about a tenth of it,
 so nothing here groups or partitions by account.  Row picks are ``max`` over ordered structs
 (partial aggregation before the shuffle); exact-duplicate removal groups by whole rows; the hot
-account is found with one aggregate and used as a scalar.  The file listing is joined without a
-broadcast hint: it grows with the landing, and adaptive execution broadcasts it only when its
-measured size is small.
+account is found with one aggregate and used as a scalar.  The file listing is broadcast when a
+count proves it small, so a file holding a large share of the rows never lands in one shuffle
+partition; a larger listing is left to adaptive execution, which splits skewed join partitions.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestkit.functions.columns import utc_date
+from ingestkit.operators.sizing import broadcast_if_small
 from ingestkit.plans.tables import load
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -56,7 +57,7 @@ GROUP BY ALL
 def latest_per_uid(scans: DataFrame, landing: DataFrame) -> DataFrame:
     """One row per scan_uid: the version from the latest-arriving file (ties: greater path);
     within a file, the latest scanned_at, then the greatest weight (nulls last)."""
-    files = landing.select("file_id", "modified_at", F.col("path").alias("file_path"))
+    files = broadcast_if_small(landing.select("file_id", "modified_at", F.col("path").alias("file_path")))
     joined = scans.join(files, "file_id")
     pick = F.max(
         F.struct(
@@ -92,7 +93,7 @@ def latest_scan_per_uid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_rows(scans: DataFrame, landing: DataFrame, min_lag_hours: int = 24) -> DataFrame:
     """Per (file, UTC scan date): rows scanned more than ``min_lag_hours`` before the file
     landed, and the greatest lag in whole hours."""
-    files = landing.select("file_id", "modified_at", "path")
+    files = broadcast_if_small(landing.select("file_id", "modified_at", "path"))
     lag = F.unix_micros("modified_at") - F.unix_micros("scanned_at")
     late = (
         scans.select("file_id", "scanned_at", "scan_date")
@@ -216,6 +217,7 @@ def distinct_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000)
     )
     small = estimates.where(F.col("estimate") < exact_below * 2).select("column_name")
     exact = (
+        # one row per column of the table at most
         pairs.join(F.broadcast(small), "column_name", "left_semi")
         .groupBy("column_name")
         .agg(F.size(F.collect_set("value")).cast("bigint").alias("exact"))
@@ -258,7 +260,7 @@ def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ingestkit.plans.landing_reports import data_files
 
     files = data_files(load(spark, tables_dir, "landing_files"), load(spark, tables_dir, "datasets"))
-    files = files.where(F.col("folder") == "/landing/hub_scans/").select("file_id")
+    files = broadcast_if_small(files.where(F.col("folder") == "/landing/hub_scans/").select("file_id"))
     scans = load(spark, tables_dir, "hub_scans").join(files, "file_id", "left_semi")
     return key_violations(scans, "scan_uid")
 

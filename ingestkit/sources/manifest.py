@@ -62,10 +62,12 @@ def folder_formats(datasets: DataFrame) -> DataFrame:
 def classify_listing(listing: DataFrame, datasets: DataFrame) -> DataFrame:
     """Add ``file_format`` and ``is_data`` to a stored listing (folder, name, path, ...).
 
-    The config is one row per dataset, so it is broadcast; folders no dataset names take either
-    format's rule.
+    The config is one row per dataset; it is broadcast when a count shows it small.  Folders no
+    dataset names take either format's rule.
     """
-    formats = F.broadcast(
+    from ingestkit.operators.sizing import broadcast_if_small
+
+    formats = broadcast_if_small(
         folder_formats(datasets).groupBy("folder").agg(F.min("file_format").alias("file_format"))
     )
     out = listing.join(formats, "folder", "left")
