@@ -45,15 +45,18 @@ def key_match_join(
     return inc.join(hist, cond, how)
 
 
-def last_per_key(rows: DataFrame, keys, order: list[str], keep_order: bool = False) -> DataFrame:
-    """The last row per non-null key by ``order`` (ascending), as a ``max`` over structs.
+def last_per_key(
+    rows: DataFrame, keys, order: list[str], keep_order: bool = False, drop_null_keys: bool = True
+) -> DataFrame:
+    """The last row per key by ``order`` (ascending), as a ``max`` over structs.
 
-    The ordering columns are dropped unless ``keep_order``.
+    Rows with a null key part are dropped unless ``drop_null_keys`` is false, in which case a null
+    groups as a value of its own.  The ordering columns are dropped unless ``keep_order``.
     """
     keys = clean_keys(keys)
     value_cols = [c for c in rows.columns if c not in keys and c not in order]
     non_null = rows
-    for k in keys:
+    for k in keys if drop_null_keys else ():
         non_null = non_null.where(F.col(k).isNotNull())
     picked = non_null.groupBy(*keys).agg(
         F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in value_cols])).alias("_v")

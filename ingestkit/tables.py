@@ -39,6 +39,17 @@ def schema_from_columns(target_columns: DataFrame, table_name: str) -> T.StructT
     return T.StructType(fields)
 
 
+def ddl_type(dtype: T.DataType) -> str:
+    """A type in DDL notation: ``STRUCT<name:TYPE,...>``, ``ARRAY<TYPE>``, ``DECIMAL(p,s)``."""
+    if isinstance(dtype, T.StructType):
+        return "STRUCT<" + ",".join(f"{f.name}:{ddl_type(f.dataType)}" for f in dtype.fields) + ">"
+    if isinstance(dtype, T.ArrayType):
+        return f"ARRAY<{ddl_type(dtype.elementType)}>"
+    if isinstance(dtype, T.MapType):
+        return f"MAP<{ddl_type(dtype.keyType)},{ddl_type(dtype.valueType)}>"
+    return dtype.simpleString().upper()
+
+
 def data_schema(schema: T.StructType) -> T.StructType:
     """A table schema without the load-id partition column."""
     return T.StructType([f for f in schema.fields if f.name != LOAD_ID])
