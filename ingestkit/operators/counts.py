@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Reconciliation:
+    """Counts of one run.  ``rejected`` source records went to a quarantine table instead."""
+
     source: int
     before: int
     after: int
     replaces: bool
+    rejected: int = 0
 
     @property
     def processed(self) -> int:
@@ -33,9 +36,10 @@ class Reconciliation:
 
     @property
     def balanced(self) -> bool:
+        loaded = self.source - self.rejected
         if self.replaces:
-            return self.after == self.source
-        return self.after - self.before == self.source
+            return self.after == loaded
+        return self.after - self.before == loaded
 
 
 def balanced_expr(load_type: Column, source: Column, before: Column, after: Column) -> Column:

@@ -62,9 +62,13 @@ def finish_run(
     run_dir: str,
     audit_table: str,
     storage_root: str,
+    processed_file: str | None = None,
 ) -> DataFrame:
     """Archive the run's files when its counts balance, then append its audit row.
 
+    ``processed_file`` is the file-name text when the caller already has it; otherwise it is
+    computed from ``files``.
+
     A load whose counts do not balance is audited as a failure and archives nothing, so its
     files load again on the next run.
     """
@@ -79,7 +83,7 @@ def finish_run(
         source_count=counts.source,
         processed_count=counts.processed,
         target_count=counts.after,
-        processed_file=file_names_text(files),
+        processed_file=processed_file if processed_file is not None else file_names_text(files),
     )
     ensure_audit_table(spark, audit_table)
     return append_audit(spark, audit_table, [record])

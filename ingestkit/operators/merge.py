@@ -4,9 +4,9 @@ All merges are joins and ordered-struct aggregates keyed by the business key, so
 by key and aggregate partially before shuffling.  Key equality is plain: a null key value never
 matches anything, so rows with null keys never update history and always open new versions.
 
-Writing a merge back to the table it was read from goes through :func:`write_merged`, which cuts
-the lineage with ``checkpoint()`` (into the cluster's shared checkpoint folder) before the write,
-because Spark refuses to overwrite a table while reading it.
+Writing a merge back to the table it was read from goes through :func:`write_merged`, which first
+writes the result under the cluster's shared checkpoint folder, because Spark refuses to overwrite
+a table while reading it.
 """
 
 from __future__ import annotations
@@ -250,8 +250,17 @@ def replay_history(
 
 
 def write_merged(merged: DataFrame, table: str, load_id: str) -> None:
-    """Replace a table's rows with a merge result computed from the same table."""
+    """Replace a table's rows with a merge result computed from the same table.
+
+    The result is first written as Parquet to a fresh folder under the cluster's shared
+    checkpoint folder, which cuts its lineage to the table, then loaded from there.
+    """
+    import uuid
+
     from ingestkit.operators.writes import write_batch
+    from ingestkit.storage import shared_work_dir
 
-    stable = merged.checkpoint(eager=True)
-    write_batch(stable, table, load_id, replace_all=True)
+    spark = merged.sparkSession
+    staging = f"{shared_work_dir(spark)}/ingestkit-merges/{uuid.uuid4().hex}"
+    merged.write.parquet(staging)
+    write_batch(spark.read.parquet(staging), table, load_id, replace_all=True)

@@ -18,11 +18,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ingestkit.operators.counts import Reconciliation
 from ingestkit.operators.loads import (
     audit_failure,
-    file_names_text,
     finish_run,
     load_json,
     save_json,
@@ -43,10 +43,13 @@ def default_state_root(spark: SparkSession) -> str:
     return f"{shared_work_dir(spark)}/ingestkit-state"
 
 
-def read_landing(spark: SparkSession, spec: DatasetSpec, files: DataFrame) -> DataFrame:
-    """Read a manifest's files typed by the target's business columns."""
+def read_landing(spark: SparkSession, spec: DatasetSpec, files: DataFrame | list) -> DataFrame:
+    """Read a manifest's files (a manifest DataFrame or its collected rows) typed by the target's
+    business columns."""
     business = business_schema(table_schema(spark, spec.target_table))
-    listed = files.select("file_path", "size_bytes").orderBy("file_path").collect()
+    if isinstance(files, DataFrame):
+        files = files.select("file_path", "size_bytes").collect()
+    listed = sorted(files, key=lambda r: r["file_path"])
     if spec.file_format == "csv":
         paths = [r["file_path"] for r in listed]
         return read_csv(spark, paths, business, spec.dialect)
@@ -85,6 +88,52 @@ def evolve_target(spark: SparkSession, spec: DatasetSpec, files: DataFrame) -> l
     return evolve_schema(spark, spec.target_table, extra)
 
 
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+
+def quarantine_landing(
+    spark: SparkSession, spec: DatasetSpec, listed: list, table: str, run_id: str
+) -> tuple[DataFrame, int]:
+    """Split the run's CSV lines: bad lines go to ``table`` (under the run's load id), the good
+    lines come back typed by the target's business columns, with the number of bad lines.
+
+    Only single-line dialects without a header can be judged line by line.
+    """
+    from ingestkit.plans.landing_reports import quarantine
+    from ingestkit.sources.files import FILE_COLUMN, read_lines, type_text_columns
+    from ingestkit.tables import create_target_table, table_exists
+
+    d = spec.dialect
+    if spec.file_format != "csv" or d.multiline or d.header:
+        raise ConfigError(f"dataset {spec.dataset_name!r}: quarantine needs single-line CSV without header")
+    business = business_schema(table_schema(spark, spec.target_table))
+    paths = sorted(r["file_path"] for r in listed)
+    lines = read_lines(spark, paths).withColumn(
+        "path", F.concat(F.lit(spec.source_loc), F.element_at(F.split(FILE_COLUMN, "/"), -1))
+    )
+    checked = quarantine(lines, business, d.delimiter, d.quote, d.escape)
+    if not table_exists(spark, table):
+        location = f"{shared_work_dir(spark)}/ingestkit-quarantine/{table}"
+        create_target_table(spark, table, QUARANTINE_SCHEMA, location)
+    bad = checked.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
+    observed = Observation(f"rejected_{uuid.uuid4().hex}")
+    write_batch(bad.observe(observed, F.count(F.lit(1)).alias("rows")), table, run_id, replace_all=False)
+    rejected = int(observed.get["rows"])
+    ddl = ", ".join(f"`{f.name}` STRING" for f in business.fields)
+    options = {"sep": d.delimiter, "quote": d.quote, "escape": d.escape, "mode": "PERMISSIVE"}
+    text = F.regexp_replace("line", "\r$", "")
+    parsed = checked.where(F.col("reason").isNull()).select(F.from_csv(text, ddl, options).alias("_r"))
+    good = type_text_columns(parsed.select("_r.*"), business)
+    return good, rejected
+
+
 def _pending_run(spark: SparkSession, runs_dir: str) -> str | None:
     for run_id in reversed(list_names(spark, runs_dir)):
         run_dir = f"{runs_dir}/{run_id}"
@@ -104,6 +153,7 @@ def batch_load(
     audit_table: str,
     clock: Callable[[], datetime],
     evolve: bool = False,
+    quarantine_table: str | None = None,
 ) -> DataFrame:
     """Load every data file present in one batch run and return the run's audit row.
 
@@ -125,6 +175,9 @@ def batch_load(
             manifest = landing_manifest(spark, spec.source_loc, spec.file_format, storage_root)
         manifest.write.mode("overwrite").parquet(f"{run_dir}/manifest")
     files = spark.read.parquet(f"{run_dir}/manifest")
+    # the reader needs the paths on the driver anyway; one collect serves every later step
+    listed = files.select("name", "file_path", "size_bytes").collect()
+    names_text = ", ".join(sorted(r["name"] for r in listed)) or None
     target = spec.target_table
     replaces = spec.load_type == "full_load"
 
@@ -134,41 +187,49 @@ def batch_load(
         now = datetime.fromisoformat(written["now"])
         counts = Reconciliation(
             source=written["source"], before=written["before"], after=count_rows(spark, target),
-            replaces=replaces,
+            replaces=replaces, rejected=written.get("rejected", 0),
         )
     else:
         now = start
         if evolve:
             evolve_target(spark, spec, files)
         before = count_rows(spark, target)
-        if files.isEmpty():
+        rejected = 0
+        if not listed:
             # nothing landed: leave the target alone and record an empty, balanced run
             counts = Reconciliation(source=0, before=before, after=before, replaces=False)
         else:
-            batch = shape_batch(read_landing(spark, spec, files), spec, now)
+            if quarantine_table:
+                good, rejected = quarantine_landing(spark, spec, listed, quarantine_table, run_id)
+            else:
+                good = read_landing(spark, spec, listed)
+            batch = shape_batch(good, spec, now)
             observed = Observation(f"source_{uuid.uuid4().hex}")
             batch = batch.observe(observed, F.count(F.lit(1)).alias("rows"))
             try:
                 write_batch(batch, target, run_id, replace_all=replaces)
             except Exception:
-                source = read_landing(spark, spec, files).count()
+                source = read_landing(spark, spec, listed).count()
                 audit_failure(
                     spark, spec, audit_table=audit_table, start=start, end=clock(),
                     source=source, before=before, after=count_rows(spark, target),
-                    processed_file=file_names_text(files),
+                    processed_file=names_text,
                 )
                 raise
-            source = int(observed.get["rows"])
+            source = int(observed.get["rows"]) + rejected
             save_json(
                 spark, f"{run_dir}/written",
-                {"run_id": run_id, "now": now.isoformat(), "source": source, "before": before},
+                {"run_id": run_id, "now": now.isoformat(), "source": source, "before": before,
+                 "rejected": rejected},
             )
             counts = Reconciliation(
-                source=source, before=before, after=count_rows(spark, target), replaces=replaces
+                source=source, before=before, after=count_rows(spark, target), replaces=replaces,
+                rejected=rejected,
             )
     row = finish_run(
         spark, spec, files=files, counts=counts, start=start, end=clock(), now=now,
         run_dir=run_dir, audit_table=audit_table, storage_root=storage_root,
+        processed_file=names_text,
     )
     save_json(spark, f"{run_dir}/done", {"run_id": run_id})
     return row
@@ -184,13 +245,17 @@ def ingest(
     clock: Callable[[], datetime] = utc_now,
     max_files: int | None = None,
     evolve_schema: bool = False,
+    quarantine_table: str | None = None,
 ) -> DataFrame:
     """Run one dataset on its configured path and return its audit row.
 
     ``storage_root`` prefixes the spec's logical landing and archive locations.  ``state_root``
     holds manifests, checkpoints and move plans (default: under ``spark.checkpoint.dir``).
     ``max_files`` bounds the files per micro-batch of a discovery load.  With ``evolve_schema``
-    a batch load first adds to the target the columns its files carry and it lacks.
+    a batch load first adds to the target the columns its files carry and it lacks.  With
+    ``quarantine_table`` a batch load of single-line CSV writes lines that do not fit the target
+    (wrong field count, or a value that does not type) to that table with the reason, and loads
+    only the good lines.
     """
     start = clock()
     if spec.problems():
@@ -201,6 +266,7 @@ def ingest(
         return batch_load(
             spark, spec, storage_root=storage_root, state_dir=state_dir,
             audit_table=audit_table, clock=clock, evolve=evolve_schema,
+            quarantine_table=quarantine_table,
         )
     from ingestkit.streaming.file_stream import stream_load
 

@@ -89,6 +89,47 @@ def read_csv(
     return type_text_columns(raw, schema, keep)
 
 
+def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Physical lines of text files: ``_source_file``, 1-based ``line_no`` and ``line``.
+
+    A carriage return before the line end belongs to the terminator.  Line numbers are computed
+    without gathering a file: each split (at most one partition's worth of bytes) numbers its
+    own lines, and a split's offset is the line count of the file's earlier splits, a small
+    per-split aggregate.
+    """
+    from pyspark.sql import Window
+
+    schema = T.StructType(
+        [
+            T.StructField(FILE_COLUMN, T.StringType()),
+            T.StructField("line_no", T.LongType()),
+            T.StructField("line", T.StringType()),
+        ]
+    )
+    if not paths:
+        return empty_frame(spark, schema)
+    raw = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias(FILE_COLUMN),
+        F.col("_metadata.file_block_start").alias("_block_start"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+    in_split = Window.partitionBy(FILE_COLUMN, "_block_start")
+    numbered = raw.withColumn("_in_split", F.col("_pos") - F.min("_pos").over(in_split))
+    splits = numbered.groupBy(FILE_COLUMN, "_block_start").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(FILE_COLUMN).orderBy("_block_start").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    # one row per split: small enough to broadcast
+    joined = numbered.join(F.broadcast(offsets.drop("_n")), [FILE_COLUMN, "_block_start"])
+    return joined.select(
+        FILE_COLUMN,
+        (F.col("_offset") + F.col("_in_split") + 1).cast("bigint").alias("line_no"),
+        F.col("line"),
+    )
+
+
 def parquet_read_schema(spark: SparkSession, paths: list[str], target: T.StructType) -> T.StructType:
     """The schema to scan Parquet files with so that they bind to ``target`` by name.
 

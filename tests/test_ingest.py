@@ -198,3 +198,15 @@ def test_ingest_all_audits_the_rejected_dataset_and_goes_on(spark, scratch):
     assert [r.dataset_name for r in out.collect()] == ["ds"]
     statuses = {r.dataset_name: r.execution_status for r in spark.table(good.audit).collect()}
     assert statuses == {"bad": "failure", "ds": "success"}
+
+
+def test_quarantine_keeps_bad_lines_out_of_the_target(spark, scratch):
+    z = Landing(spark, scratch)
+    z.land("a.csv", ["1,a", "x,b", "3", "4,d,extra", '5,"q,uoted"'])
+    side = f"q_{uuid.uuid4().hex[:8]}.rejects"
+    row = z.run(T1, quarantine_table=side)
+    assert z.rows() == [(1, "a"), (5, "q,uoted")]
+    bad = sorted((r.line_no, r.reason) for r in read_target(spark, side).collect())
+    assert bad == [(2, "type:id"), (3, "field_count"), (4, "field_count")]
+    assert (row.execution_status, row.source_count, row.target_count) == ("success", 5, 2)
+    assert z.archived() == ["a.csv"]
