@@ -17,3 +17,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     third of all rows -- from landing in one shuffle partition.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def join_lookup(
+    big: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    salt_buckets: int = 64,
+) -> DataFrame:
+    """Join a large table to a lookup table on ``key`` without letting a hot key skew the join.
+
+    A lookup proven small is broadcast.  A larger one is salted: each big-side row gets a
+    deterministic salt (a hash of the row, so a retried task salts identically) and the lookup is
+    replicated once per salt value, so one hot key spreads over ``salt_buckets`` partitions.
+    """
+    if lookup.count() <= max_rows:
+        return big.join(F.broadcast(lookup), key, how)
+    salted_big = big.withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(salt_buckets))
+    )
+    salts = F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt")
+    salted_lookup = lookup.select("*", salts)
+    return salted_big.join(salted_lookup, [key, "_salt"], how).drop("_salt")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ingestkit.functions.columns import utc_date
 from ingestkit.functions.csvtext import split_fields, unquote
 from ingestkit.functions.parsing import fails_type
-from ingestkit.operators.sizing import broadcast_if_small
+from ingestkit.operators.sizing import join_lookup
 from ingestkit.plans.tables import load
 from ingestkit.sources.manifest import classify_listing, non_data_kind, processed_file_text
 from ingestkit.tables import business_schema, schema_from_columns
@@ -227,7 +227,7 @@ def processed_file_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_lines_with_paths(lines: DataFrame, landing: DataFrame, folders: list[str]) -> DataFrame:
     """Raw lines (file_id, line_no, line) of the data files of the given folders, with path."""
     files = landing.where(F.col("folder").isin(folders)).select("file_id", "folder", "name", "path")
-    return lines.join(broadcast_if_small(files), "file_id")
+    return join_lookup(lines, files, "file_id")
 
 
 def strip_cr(line):

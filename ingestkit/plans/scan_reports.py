@@ -3,9 +3,9 @@
 The scan table is the largest landed table and one shipper account holds about a tenth of it,
 so nothing here groups or partitions by account.  Row picks are ``max`` over ordered structs
 (partial aggregation before the shuffle); exact-duplicate removal groups by whole rows; the hot
-account is found with one aggregate and used as a scalar.  The file listing is broadcast when a
-count proves it small, so a file holding a large share of the rows never lands in one shuffle
-partition; a larger listing is left to adaptive execution, which splits skewed join partitions.
+account is found with one aggregate and used as a scalar.  Lookups of the file listing go through
+:func:`ingestkit.operators.sizing.join_lookup`: broadcast when a count proves the listing small,
+salted otherwise, so a file holding a large share of the rows never lands in one partition.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestkit.functions.columns import utc_date
-from ingestkit.operators.sizing import broadcast_if_small
+from ingestkit.operators.sizing import join_lookup
 from ingestkit.plans.tables import load
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -57,8 +57,8 @@ GROUP BY ALL
 def latest_per_uid(scans: DataFrame, landing: DataFrame) -> DataFrame:
     """One row per scan_uid: the version from the latest-arriving file (ties: greater path);
     within a file, the latest scanned_at, then the greatest weight (nulls last)."""
-    files = broadcast_if_small(landing.select("file_id", "modified_at", F.col("path").alias("file_path")))
-    joined = scans.join(files, "file_id")
+    files = landing.select("file_id", "modified_at", F.col("path").alias("file_path"))
+    joined = join_lookup(scans, files, "file_id")
     pick = F.max(
         F.struct(
             "modified_at", "file_path", "scanned_at", "weight_kg",
@@ -93,11 +93,10 @@ def latest_scan_per_uid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_rows(scans: DataFrame, landing: DataFrame, min_lag_hours: int = 24) -> DataFrame:
     """Per (file, UTC scan date): rows scanned more than ``min_lag_hours`` before the file
     landed, and the greatest lag in whole hours."""
-    files = broadcast_if_small(landing.select("file_id", "modified_at", "path"))
+    files = landing.select("file_id", "modified_at", "path")
     lag = F.unix_micros("modified_at") - F.unix_micros("scanned_at")
     late = (
-        scans.select("file_id", "scanned_at", "scan_date")
-        .join(files, "file_id")
+        join_lookup(scans.select("file_id", "scanned_at", "scan_date"), files, "file_id")
         .withColumn("lag", lag)
         .where(F.col("lag") > F.lit(min_lag_hours * MICROS_PER_HOUR))
     )
@@ -260,8 +259,8 @@ def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ingestkit.plans.landing_reports import data_files
 
     files = data_files(load(spark, tables_dir, "landing_files"), load(spark, tables_dir, "datasets"))
-    files = broadcast_if_small(files.where(F.col("folder") == "/landing/hub_scans/").select("file_id"))
-    scans = load(spark, tables_dir, "hub_scans").join(files, "file_id", "left_semi")
+    files = files.where(F.col("folder") == "/landing/hub_scans/").select("file_id")
+    scans = join_lookup(load(spark, tables_dir, "hub_scans"), files, "file_id", "left_semi")
     return key_violations(scans, "scan_uid")
 
 

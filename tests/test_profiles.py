@@ -69,3 +69,16 @@ def test_redelivered_files_match_brute_force(spark, data_dir):
                 break
     assert got == sorted(expected)
     assert got, "the data holds re-sent files"
+
+
+def test_salted_lookup_join_equals_plain_join(spark):
+    from ingestkit.operators.sizing import join_lookup
+
+    big = spark.range(0, 5000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
+    lookup = spark.createDataFrame([(0, "zero"), (1, "one"), (5, "five")], "k long, name string")
+    plain = sorted(map(tuple, big.join(lookup, "k").collect()))
+    salted = sorted(map(tuple, join_lookup(big, lookup, "k", max_rows=0, salt_buckets=7).collect()))
+    broadcast = sorted(map(tuple, join_lookup(big, lookup, "k").collect()))
+    assert salted == plain == broadcast
+    semi = join_lookup(big, lookup.select("k"), "k", "left_semi", max_rows=0).count()
+    assert semi == big.join(lookup, "k", "left_semi").count()
