@@ -201,6 +201,32 @@ def stream_load(
     return row
 
 
+def drain_to_parquet(
+    spark: SparkSession,
+    spec: DatasetSpec,
+    business: T.StructType,
+    *,
+    storage_root: str,
+    output: str,
+    checkpoint: str,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Read a landing folder as a stream typed by ``business`` and drain every unseen file into
+    a checkpointed Parquet folder; returns what the folder holds.  Rerunning adds only files that
+    landed since."""
+    folder = join_path(storage_root, spec.source_loc)
+    stream = open_stream(spark, spec, folder, business, max_files).drop(FILE_COLUMN)
+    query = (
+        stream.writeStream.format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(business).parquet(output)
+
+
 def micro_batch_report(spark: SparkSession, state_dir: str) -> DataFrame:
     """Per micro-batch and running row counts of a dataset's current stream generation."""
     gens = generations(spark, state_dir)
