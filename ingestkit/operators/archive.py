@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestkit.spec import DatasetSpec
-from ingestkit.storage import join_path, path_exists
+from ingestkit.storage import path_exists
 from ingestkit.taskfs import task_filesystem
 
 
@@ -56,16 +56,6 @@ def _split_suffix(name: str, suffixes: tuple[str, ...]) -> tuple[str, str]:
     return (stem, dot + ext) if dot else (name, "")
 
 
-PLAN_SCHEMA = T.StructType(
-    [
-        T.StructField("source", T.StringType(), False),
-        T.StructField("destination", T.StringType(), False),
-        T.StructField("source_file", T.StringType(), False),
-        T.StructField("destination_file", T.StringType(), False),
-    ]
-)
-
-
 def archive_destinations(
     files: DataFrame,
     spec: DatasetSpec,
@@ -166,7 +156,3 @@ def archive(
         plan.write.mode("overwrite").parquet(plan_location)
     move_files(spark, plan_location).write.mode("overwrite").parquet(report_location)
     return spark.read.parquet(report_location)
-
-
-def physical_path(storage_root: str, logical: str) -> str:
-    return join_path(storage_root, logical)

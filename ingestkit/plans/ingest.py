@@ -68,10 +68,8 @@ def count_source(spark: SparkSession, spec: DatasetSpec, storage_root: str = "")
 
 
 def evolve_target(spark: SparkSession, spec: DatasetSpec, files: DataFrame) -> list[str]:
-    """Add to the target the columns its landing files carry and it lacks (schema evolution).
-
-    The files' schema is the union of their Parquet footers, or the CSV header names.
-    """
+    """Add to the target the columns its Parquet landing files carry and it lacks (schema
+    evolution).  The files' schema is the union of their footers."""
     from ingestkit.functions.columns import HISTORY_COLUMNS, LINEAGE_COLUMNS
     from ingestkit.operators.writes import evolve_schema
     from ingestkit.sources.files import infer_parquet_schema
@@ -208,13 +206,14 @@ def batch_load(
             batch = batch.observe(observed, F.count(F.lit(1)).alias("rows"))
             try:
                 write_batch(batch, target, run_id, replace_all=replaces)
-            except Exception:
+            except Exception as error:
                 source = read_landing(spark, spec, listed).count()
                 audit_failure(
                     spark, spec, audit_table=audit_table, start=start, end=clock(),
                     source=source, before=before, after=count_rows(spark, target),
                     processed_file=names_text,
                 )
+                error.ingest_audited = True
                 raise
             source = int(observed.get["rows"]) + rejected
             save_json(
@@ -262,21 +261,28 @@ def ingest(
         audit_failure(spark, spec, audit_table=audit_table, start=start, end=None)
         spec.validate()
     state_dir = f"{state_root or default_state_root(spark)}/{spec.dataset_name}"
-    if spec.processing_type == "structured_api":
-        return batch_load(
-            spark, spec, storage_root=storage_root, state_dir=state_dir,
-            audit_table=audit_table, clock=clock, evolve=evolve_schema,
-            quarantine_table=quarantine_table,
+    try:
+        if spec.processing_type == "structured_api":
+            return batch_load(
+                spark, spec, storage_root=storage_root, state_dir=state_dir,
+                audit_table=audit_table, clock=clock, evolve=evolve_schema,
+                quarantine_table=quarantine_table,
+            )
+        from ingestkit.streaming.file_stream import stream_load
+
+        files_per_batch = max_files if spec.processing_type == "auto_loader" else None
+        if spec.processing_type == "auto_loader" and files_per_batch is None:
+            files_per_batch = 1000
+        return stream_load(
+            spark, spec, storage_root=storage_root, state_dir=state_dir, audit_table=audit_table,
+            clock=clock, max_files=files_per_batch,
         )
-    from ingestkit.streaming.file_stream import stream_load
-
-    files_per_batch = max_files if spec.processing_type == "auto_loader" else None
-    if spec.processing_type == "auto_loader" and files_per_batch is None:
-        files_per_batch = 1000
-    return stream_load(
-        spark, spec, storage_root=storage_root, state_dir=state_dir, audit_table=audit_table,
-        clock=clock, max_files=files_per_batch,
-    )
+    except Exception as error:
+        # every failed run leaves an audit row (with no end time, as errored runs are recorded);
+        # a failed write has already written its own, with its counts
+        if not getattr(error, "ingest_audited", False):
+            audit_failure(spark, spec, audit_table=audit_table, start=start, end=None)
+        raise
 
 
 def ingest_all(

@@ -82,7 +82,7 @@ def infer_and_store_schema(
     return schema
 
 
-def _stream_read_schema(spark: SparkSession, folder: str, business: T.StructType) -> T.StructType:
+def _stream_read_schema(business: T.StructType) -> T.StructType:
     """Parquet read schema for a stream: DATE targets are read with the files' timestamp type."""
     fields = []
     for f in business.fields:
@@ -104,7 +104,7 @@ def open_stream(
         raw = reader.schema(text_schema(business)).options(**spec.dialect.reader_options()).csv(folder)
         raw = raw.withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
         return type_text_columns(raw, business, (FILE_COLUMN,))
-    raw = reader.schema(_stream_read_schema(spark, folder, business)).parquet(folder)
+    raw = reader.schema(_stream_read_schema(business)).parquet(folder)
     raw = raw.withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
     return bind_parquet(raw, business, (FILE_COLUMN,))
 
@@ -187,7 +187,6 @@ def stream_load(
         source=int(source), before=before, after=count_rows(spark, target), replaces=replaces
     )
     read_files = mine.select(F.explode("files").alias("file_path")).distinct()
-    prefix_len = len(folder.rstrip("/")) + 1
     files = read_files.select(
         F.lit(spec.source_loc).alias("folder"),
         F.element_at(F.split("file_path", "/"), -1).alias("name"),
@@ -197,7 +196,7 @@ def stream_load(
         spark, spec, files=files, counts=counts, start=start, end=clock(), now=now,
         run_dir=run_dir, audit_table=audit_table, storage_root=storage_root,
     )
-    save_json(spark, f"{run_dir}/done", {"run_id": run_id, "prefix_len": prefix_len})
+    save_json(spark, f"{run_dir}/done", {"run_id": run_id})
     return row
 
 
