@@ -211,19 +211,25 @@ def distinct_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000)
             )
         )
     )
-    estimates = pairs.groupBy("column_name").agg(
-        F.approx_count_distinct("value", rsd).alias("estimate")
-    )
-    small = estimates.where(F.col("estimate") < exact_below * 2).select("column_name")
-    exact = (
-        # one row per column of the table at most
-        pairs.join(F.broadcast(small), "column_name", "left_semi")
-        .groupBy("column_name")
-        .agg(F.size(F.collect_set("value")).cast("bigint").alias("exact"))
-    )
-    return estimates.join(exact, "column_name", "left").select(
-        "column_name", F.coalesce("exact", "estimate").cast("bigint").alias("approx_distinct")
-    )
+    # one row per column: the estimates come to the driver, which decides what to count exactly
+    estimates = {
+        r["column_name"]: r["estimate"]
+        for r in pairs.groupBy("column_name")
+        .agg(F.approx_count_distinct("value", rsd).alias("estimate"))
+        .collect()
+    }
+    small = [c for c in scalar if estimates.get(c, 0) < exact_below * 2]
+    exact = {}
+    if small:
+        exact = {
+            r["column_name"]: r["exact"]
+            for r in pairs.where(F.col("column_name").isin(small))
+            .groupBy("column_name")
+            .agg(F.size(F.collect_set("value")).alias("exact"))
+            .collect()
+        }
+    values = [(c, int(exact.get(c, estimates.get(c, 0)))) for c in scalar]
+    return df.sparkSession.createDataFrame(values, "column_name string, approx_distinct bigint")
 
 
 def column_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
