@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """Counts of one run.  ``rejected`` source records went to a quarantine table instead."""
+    """Counts of one run.  ``rejected`` source records went to a quarantine table instead;
+    ``replaced`` rows were already in the partitions this run rewrote (a replayed write)."""
 
     source: int
     before: int
     after: int
     replaces: bool
     rejected: int = 0
+    replaced: int = 0
 
     @property
     def processed(self) -> int:
@@ -39,7 +41,7 @@ class Reconciliation:
         loaded = self.source - self.rejected
         if self.replaces:
             return self.after == loaded
-        return self.after - self.before == loaded
+        return self.after - (self.before - self.replaced) == loaded
 
 
 def balanced_expr(load_type: Column, source: Column, before: Column, after: Column) -> Column:

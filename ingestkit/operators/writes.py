@@ -59,6 +59,18 @@ def load_partitions(spark: SparkSession, table: str) -> list[str]:
     return [r[0][len(prefix):] for r in rows if r[0].startswith(prefix)]
 
 
+def partition_rows(spark: SparkSession, table: str, load_id: str) -> int:
+    """Rows already stored under one load id (0 for a table without load partitions).
+
+    The filter prunes to one partition and Parquet answers the count from footers.
+    """
+    spark.catalog.refreshTable(table)
+    df = spark.table(table)
+    if LOAD_ID not in df.columns:
+        return 0
+    return df.where(F.col(LOAD_ID) == load_id).count()
+
+
 def detach_partitions(spark: SparkSession, table: str, keep: set[str]) -> list[str]:
     """Detach every load partition not in ``keep``; readers stop seeing those rows at once."""
     gone = [p for p in load_partitions(spark, table) if p not in keep]

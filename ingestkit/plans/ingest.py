@@ -29,7 +29,7 @@ from ingestkit.operators.loads import (
     shape_batch,
     utc_now,
 )
-from ingestkit.operators.writes import write_batch
+from ingestkit.operators.writes import partition_rows, write_batch
 from ingestkit.sources.files import read_csv, read_parquet
 from ingestkit.sources.manifest import landing_manifest, single_file_manifest
 from ingestkit.spec import ConfigError, DatasetSpec
@@ -186,6 +186,7 @@ def batch_load(
         counts = Reconciliation(
             source=written["source"], before=written["before"], after=count_rows(spark, target),
             replaces=replaces, rejected=written.get("rejected", 0),
+            replaced=written.get("replaced", 0),
         )
     else:
         now = start
@@ -202,6 +203,8 @@ def batch_load(
             else:
                 good = read_landing(spark, spec, listed)
             batch = shape_batch(good, spec, now)
+            # rows an interrupted attempt of this run already stored are replaced, not added
+            replaced = partition_rows(spark, target, run_id)
             observed = Observation(f"source_{uuid.uuid4().hex}")
             batch = batch.observe(observed, F.count(F.lit(1)).alias("rows"))
             try:
@@ -219,11 +222,11 @@ def batch_load(
             save_json(
                 spark, f"{run_dir}/written",
                 {"run_id": run_id, "now": now.isoformat(), "source": source, "before": before,
-                 "rejected": rejected},
+                 "rejected": rejected, "replaced": replaced},
             )
             counts = Reconciliation(
                 source=source, before=before, after=count_rows(spark, target), replaces=replaces,
-                rejected=rejected,
+                rejected=rejected, replaced=replaced,
             )
     row = finish_run(
         spark, spec, files=files, counts=counts, start=start, end=clock(), now=now,

@@ -31,7 +31,12 @@ from pyspark.sql import types as T
 
 from ingestkit.operators.counts import Reconciliation
 from ingestkit.operators.loads import finish_run, load_json, save_json, shape_batch
-from ingestkit.operators.writes import detach_partitions, load_partitions, write_batch
+from ingestkit.operators.writes import (
+    detach_partitions,
+    load_partitions,
+    partition_rows,
+    write_batch,
+)
 from ingestkit.sources.files import FILE_COLUMN, bind_parquet, text_schema, type_text_columns
 from ingestkit.spec import DATA_SUFFIXES, DatasetSpec
 from ingestkit.storage import join_path, list_names, path_exists, read_text, write_text
@@ -44,6 +49,7 @@ BATCH_RECORD_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType(), False),
         T.StructField("files", T.ArrayType(T.StringType()), False),
         T.StructField("rows", T.LongType(), False),
+        T.StructField("replaced", T.LongType(), True),
     ]
 )
 
@@ -156,13 +162,16 @@ def stream_load(
             F.count(F.lit(1)).alias("rows"),
             F.collect_set(FILE_COLUMN).alias("files"),
         )
-        write_batch(batch, target, f"g{generation:06d}-b{batch_id:09d}", replace_all=False)
+        load_id = f"g{generation:06d}-b{batch_id:09d}"
+        # a replayed micro-batch replaces what its first attempt stored
+        replaced = partition_rows(batch.sparkSession, target, load_id)
+        write_batch(batch, target, load_id, replace_all=False)
         metrics = observed.get
         rows = int(metrics["rows"])
         files = sorted(metrics["files"] or [])
         record = {
             "generation": generation, "batch_id": batch_id, "run_id": run_id,
-            "files": files, "rows": rows,
+            "files": files, "rows": rows, "replaced": replaced,
         }
         save_json(batch.sparkSession, f"{state_dir}/batches/g{generation:06d}-b{batch_id:09d}.json", record)
 
@@ -177,14 +186,19 @@ def stream_load(
         raise RuntimeError(f"stream load of {spec.dataset_name} failed") from None
 
     mine = batch_records(spark, state_dir, generation).where(F.col("run_id") == run_id)
-    source = mine.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    totals = mine.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("replaced"), F.lit(0)).alias("replaced"),
+    ).first()
+    source, replaced = totals["rows"], totals["replaced"]
     if replaces:
         prefix = f"g{generation:06d}-"
         detach_partitions(
             spark, target, keep={p for p in load_partitions(spark, target) if p.startswith(prefix)}
         )
     counts = Reconciliation(
-        source=int(source), before=before, after=count_rows(spark, target), replaces=replaces
+        source=int(source), before=before, after=count_rows(spark, target), replaces=replaces,
+        replaced=int(replaced),
     )
     read_files = mine.select(F.explode("files").alias("file_path")).distinct()
     files = read_files.select(

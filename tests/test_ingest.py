@@ -210,3 +210,33 @@ def test_quarantine_keeps_bad_lines_out_of_the_target(spark, scratch):
     assert bad == [(2, "type:id"), (3, "field_count"), (4, "field_count")]
     assert (row.execution_status, row.source_count, row.target_count) == ("success", 5, 2)
     assert z.archived() == ["a.csv"]
+
+
+def test_replayed_micro_batch_adds_no_rows(spark, scratch, monkeypatch):
+    z = Landing(spark, scratch, load_type="incremental_load", processing="structured_streaming")
+    z.land("a.csv", ["1,a", "2,b"])
+
+    def crash(*args, **kwargs):
+        raise KeyboardInterrupt("the process died after the micro-batch committed")
+
+    monkeypatch.setattr(loads, "archive", crash)
+    with pytest.raises(KeyboardInterrupt):
+        z.run(T1)
+    monkeypatch.undo()
+    # forget that micro-batch 0 committed, as if the process had died before the commit
+    commits = f"{z.state}/ds/checkpoints/gen-000000/commits"
+    for name in os.listdir(commits):
+        os.remove(os.path.join(commits, name))
+    row = z.run(T2)
+    assert z.rows() == [(1, "a"), (2, "b")]
+    assert row.execution_status == "success" and z.archived() == ["a.csv"]
+
+
+def test_rewriting_the_same_load_id_is_idempotent(spark, scratch):
+    from ingestkit.operators.writes import write_batch
+
+    z = Landing(spark, scratch)
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    write_batch(batch, z.table, "load-1", replace_all=False)
+    write_batch(batch, z.table, "load-1", replace_all=False)
+    assert z.rows() == [(1, "a"), (2, "b")]
