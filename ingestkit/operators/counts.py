@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -54,16 +54,21 @@ def reconcile_runs(runs: DataFrame) -> DataFrame:
     """Reconcile every recorded run with counts: processed count, reference status, balanced.
 
     ``before`` is the target count of the previous run of the same dataset by start time (0 for
-    the first).  Runs are partitioned by dataset, so one window sort per dataset.
+    the first), found by numbering each dataset's runs a month at a time and joining each run to
+    its predecessor, so no dataset's runs gather in one task.
     """
+    from ingestkit.operators.sequence import number_rows, with_previous
+
     counted = runs.where(
         F.col("source_count").isNotNull()
         & F.col("target_count").isNotNull()
         & F.col("load_type").isNotNull()
     ).dropDuplicates()
-    w = Window.partitionBy("dataset_name").orderBy("start_time")
-    before = F.coalesce(F.lag("target_count").over(w), F.lit(0)).cast("bigint")
-    withb = counted.withColumn("before", before)
+    group = ["dataset_name"]
+    numbered = number_rows(counted, group, ["start_time"], F.date_trunc("month", F.col("start_time")))
+    withb = with_previous(numbered, group, ["target_count"]).withColumn(
+        "before", F.coalesce(F.col("prev_target_count"), F.lit(0)).cast("bigint")
+    )
     return withb.select(
         "dataset_name",
         "start_time",
