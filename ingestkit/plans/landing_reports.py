@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestkit.functions.columns import utc_date
-from ingestkit.functions.csvtext import split_fields, unquote
+from ingestkit.functions.csvtext import split_fields
 from ingestkit.functions.parsing import fails_type
 from ingestkit.operators.sizing import join_lookup
 from ingestkit.plans.tables import load

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestkit.operators.counts import Reconciliation
-from ingestkit.operators.loads import finish_run, load_json, save_json, shape_batch
+from ingestkit.operators.loads import finish_run, save_json, shape_batch
 from ingestkit.operators.writes import (
     detach_partitions,
     load_partitions,

@@ -8,7 +8,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import ingestkit.operators.loads as loads
