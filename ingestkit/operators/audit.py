@@ -114,10 +114,13 @@ def ensure_audit_table(spark: SparkSession, table: str, location: str | None = N
     """Create the audit table if it does not exist (a plain append-only Parquet table)."""
     if spark.catalog.tableExists(table):
         return
-    if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
+    from ingestkit.storage import shared_work_dir
+    from ingestkit.tables import ensure_database
+
+    location = location or f"{shared_work_dir(spark)}/ingestkit-tables/{table}"
+    ensure_database(spark, table, location)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in AUDIT_SCHEMA.fields)
-    loc = f" LOCATION '{location}'" if location else ""
+    loc = f" LOCATION '{location}'"
     spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet{loc}")
 
 

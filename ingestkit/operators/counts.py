@@ -33,7 +33,7 @@ class Reconciliation:
         return abs(self.before - self.after)
 
     @property
-    def reference_status(self) -> str:
+    def status_by_count(self) -> str:
         return "success" if self.source <= self.after else "failure"
 
     @property
@@ -51,7 +51,7 @@ def balanced_expr(load_type: Column, source: Column, before: Column, after: Colu
 
 
 def reconcile_runs(runs: DataFrame) -> DataFrame:
-    """Reconcile every recorded run with counts: processed count, reference status, balanced.
+    """Reconcile every recorded run with counts: processed count, count status, balanced.
 
     ``before`` is the target count of the previous run of the same dataset by start time (0 for
     the first), found by numbering each dataset's runs a month at a time and joining each run to

@@ -61,6 +61,18 @@ def business_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name not in skip])
 
 
+def ensure_database(spark: SparkSession, table: str, near: str) -> None:
+    """Create the database of ``db.table`` if missing, with its folder beside ``near`` (a table
+    location) rather than under the session's default warehouse."""
+    if "." not in table:
+        return
+    db = table.split(".")[0]
+    if spark.catalog.databaseExists(db):
+        return
+    parent = near.rstrip("/").rsplit("/", 1)[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{parent}/{db}.db'")
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
@@ -87,9 +99,7 @@ def create_target_table(
     With ``load_partitioned`` the table gets the ``_load_id`` partition that idempotent loads
     use.  ``table_format`` stays a parameter so a transactional format can be chosen.
     """
-    if "." in name:
-        db = name.split(".")[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    ensure_database(spark, name, location)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     if load_partitioned:
         cols += f", `{LOAD_ID}` string"
