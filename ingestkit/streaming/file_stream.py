@@ -9,8 +9,8 @@ Each micro-batch is written by ``foreachBatch`` into its own ``_load_id`` partit
 partition overwrite, which makes a replayed micro-batch idempotent.  Per micro-batch the files
 read and the rows written are observed on the write (one pass) and recorded in the dataset's
 state folder; they drive the audit row, the archive and the micro-batch report.  A file with no
-rows (an empty file) contributes nothing a scan can see, so it is neither counted nor archived by
-a stream load.
+rows (an empty file) contributes nothing a scan can see, so micro-batch file counts leave it out;
+the run archives the empty data files it finds in the folder with the files it read.
 
 A full load starts a new checkpoint generation (the old one is kept, never deleted), loads every
 file present, and then detaches every partition of earlier generations.
@@ -38,6 +38,7 @@ from ingestkit.operators.writes import (
     write_batch,
 )
 from ingestkit.sources.files import FILE_COLUMN, bind_parquet, text_schema, type_text_columns
+from ingestkit.sources.manifest import landing_manifest
 from ingestkit.spec import DATA_SUFFIXES, DatasetSpec
 from ingestkit.storage import join_path, list_names, path_exists, read_text, write_text
 from ingestkit.tables import business_schema, count_rows, table_schema
@@ -206,6 +207,11 @@ def stream_load(
         F.element_at(F.split("file_path", "/"), -1).alias("name"),
         "file_path",
     ).withColumn("path", F.concat(F.col("folder"), F.col("name")))
+    # empty data files carry no rows for a scan to report; they are done with all the same
+    empty = landing_manifest(spark, spec.source_loc, spec.file_format, storage_root).where(
+        F.col("size_bytes") == 0
+    )
+    files = files.unionByName(empty.select("folder", "name", "file_path", "path")).dropDuplicates(["path"])
     row = finish_run(
         spark, spec, files=files, counts=counts, start=start, end=clock(), now=now,
         run_dir=run_dir, audit_table=audit_table, storage_root=storage_root,

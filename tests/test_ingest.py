@@ -239,3 +239,13 @@ def test_rewriting_the_same_load_id_is_idempotent(spark, scratch):
     write_batch(batch, z.table, "load-1", replace_all=False)
     write_batch(batch, z.table, "load-1", replace_all=False)
     assert z.rows() == [(1, "a"), (2, "b")]
+
+
+def test_stream_runs_archive_empty_files_too(spark, scratch):
+    z = Landing(spark, scratch, load_type="incremental_load", processing="structured_streaming")
+    z.land("a.csv", ["1,a"])
+    open(f"{z.root}/landing/ds/empty.csv", "w").close()
+    row = z.run(T1)
+    assert row.execution_status == "success"
+    assert z.archived() == ["a.csv", "empty.csv"] and z.landed() == []
+    assert row.processed_file == "a.csv, empty.csv"
