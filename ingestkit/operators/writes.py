@@ -68,6 +68,12 @@ def partition_rows(spark: SparkSession, table: str, load_id: str) -> int:
     df = spark.table(table)
     if LOAD_ID not in df.columns:
         return 0
+    # a catalog lookup first: almost always the partition does not exist yet
+    exists = spark.sql(
+        f"SHOW PARTITIONS {quote_name(table)} PARTITION (`{LOAD_ID}` = '{load_id}')"
+    ).collect()
+    if not exists:
+        return 0
     return df.where(F.col(LOAD_ID) == load_id).count()
 
 
