@@ -173,7 +173,7 @@ def batch_load(
             manifest = landing_manifest(spark, spec.source_loc, spec.file_format, storage_root)
         manifest.write.mode("overwrite").parquet(f"{run_dir}/manifest")
     files = spark.read.parquet(f"{run_dir}/manifest")
-    # the reader needs the paths on the driver anyway; one collect serves every later step
+    # the reader needs the paths on Spark's driver anyway; one collect serves every later step
     listed = files.select("name", "file_path", "size_bytes").collect()
     names_text = ", ".join(sorted(r["name"] for r in listed)) or None
     target = spec.target_table

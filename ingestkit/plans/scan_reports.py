@@ -123,7 +123,7 @@ def late_scan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- volume by hub and day
 
 def hot_account(scans: DataFrame) -> str | None:
-    """The most frequent shipper account (ties: the smallest); one scalar to the driver."""
+    """The most frequent shipper account (ties: the smallest); one scalar to Spark's driver."""
     row = (
         scans.groupBy("shipper_account")
         .count()
@@ -211,7 +211,7 @@ def distinct_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000)
             )
         )
     )
-    # one row per column: the estimates come to the driver, which decides what to count exactly
+    # one row per column: the estimates come to Spark's driver, which decides what to count exactly
     estimates = {
         r["column_name"]: r["estimate"]
         for r in pairs.groupBy("column_name")
