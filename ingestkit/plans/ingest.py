@@ -105,7 +105,7 @@ def quarantine_landing(
     Only single-line dialects without a header can be judged line by line.
     """
     from ingestkit.plans.landing_reports import quarantine
-    from ingestkit.sources.files import FILE_COLUMN, read_lines, type_text_columns
+    from ingestkit.sources.files import FILE_COLUMN, file_name_of, read_lines, type_text_columns
     from ingestkit.tables import create_target_table, table_exists
 
     d = spec.dialect
@@ -114,7 +114,7 @@ def quarantine_landing(
     business = business_schema(table_schema(spark, spec.target_table))
     paths = sorted(r["file_path"] for r in listed)
     lines = read_lines(spark, paths).withColumn(
-        "path", F.concat(F.lit(spec.source_loc), F.element_at(F.split(FILE_COLUMN, "/"), -1))
+        "path", F.concat(F.lit(spec.source_loc), file_name_of(F.col(FILE_COLUMN)))
     )
     checked = quarantine(lines, business, d.delimiter, d.quote, d.escape)
     if not table_exists(spark, table):

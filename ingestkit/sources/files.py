@@ -28,6 +28,13 @@ FILE_COLUMN = "_source_file"
 POSITION_COLUMNS = ("_block_start", "_record_pos")
 
 
+def file_name_of(path):
+    """The file name at the end of a scan's ``_metadata.file_path``, which is URI-encoded
+    (a space is ``%20``, while ``+`` stays as it is)."""
+    last = F.element_at(F.split(path, "/"), -1)
+    return F.url_decode(F.regexp_replace(last, "\\+", "%2B"))
+
+
 def text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
 

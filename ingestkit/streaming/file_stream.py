@@ -37,7 +37,13 @@ from ingestkit.operators.writes import (
     partition_rows,
     write_batch,
 )
-from ingestkit.sources.files import FILE_COLUMN, bind_parquet, text_schema, type_text_columns
+from ingestkit.sources.files import (
+    FILE_COLUMN,
+    bind_parquet,
+    file_name_of,
+    text_schema,
+    type_text_columns,
+)
 from ingestkit.sources.manifest import landing_manifest
 from ingestkit.spec import DATA_SUFFIXES, DatasetSpec
 from ingestkit.storage import join_path, list_names, path_exists, read_text, write_text
@@ -204,7 +210,7 @@ def stream_load(
     read_files = mine.select(F.explode("files").alias("file_path")).distinct()
     files = read_files.select(
         F.lit(spec.source_loc).alias("folder"),
-        F.element_at(F.split("file_path", "/"), -1).alias("name"),
+        file_name_of(F.col("file_path")).alias("name"),
         "file_path",
     ).withColumn("path", F.concat(F.col("folder"), F.col("name")))
     # empty data files carry no rows for a scan to report; they are done with all the same
