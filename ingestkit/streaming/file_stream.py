@@ -198,6 +198,9 @@ def stream_load(
         F.coalesce(F.sum("replaced"), F.lit(0)).alias("replaced"),
     ).first()
     source, replaced = totals["rows"], totals["replaced"]
+    if replaces and mine.count() == 0:
+        # a full load that found nothing to read leaves the target as it is
+        replaces = False
     if replaces:
         prefix = f"g{generation:06d}-"
         detach_partitions(

@@ -249,3 +249,39 @@ def test_stream_runs_archive_empty_files_too(spark, scratch):
     assert row.execution_status == "success"
     assert z.archived() == ["a.csv", "empty.csv"] and z.landed() == []
     assert row.processed_file == "a.csv, empty.csv"
+
+
+def land_parquet(z: Landing, name: str, rows) -> None:
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    path = f"{z.root}/landing/ds/{name}"
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    pq.write_table(pa.table({"v": [r[1] for r in rows], "id": pa.array([r[0] for r in rows], pa.int32())}), path)
+    z._mtime += 60
+    os.utime(path, (z._mtime, z._mtime))
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+@pytest.mark.parametrize("processing", ["structured_api", "structured_streaming", "auto_loader"])
+@pytest.mark.parametrize("load_type", ["full_load", "incremental_load"])
+def test_every_format_path_and_load_type(spark, scratch, fmt, processing, load_type):
+    z = Landing(spark, scratch, fmt=fmt, load_type=load_type, processing=processing)
+
+    def deliver(name, rows):
+        if fmt == "csv":
+            z.land(name + ".csv", [f"{i},{v}" for i, v in rows])
+        else:
+            land_parquet(z, name + ".parquet", rows)
+
+    first, second = [(1, "a"), (2, "b")], [(3, "c")]
+    deliver("d1", first)
+    assert z.run(T1).execution_status == "success"
+    assert z.rows() == first
+    rerun = z.run(T2)
+    assert rerun.execution_status == "success" and rerun.source_count == 0
+    assert z.rows() == first
+    deliver("d2", second)
+    assert z.run(T3).execution_status == "success"
+    assert z.rows() == (second if load_type == "full_load" else first + second)
+    assert z.landed() == []
