@@ -285,3 +285,19 @@ def test_every_format_path_and_load_type(spark, scratch, fmt, processing, load_t
     assert z.run(T3).execution_status == "success"
     assert z.rows() == (second if load_type == "full_load" else first + second)
     assert z.landed() == []
+
+
+def test_single_file_source_loads_and_archives_with_its_stamp(spark, scratch):
+    import gzip
+
+    z = Landing(spark, scratch)
+    z.spec = z.spec.with_options(source_loc="/landing/ds/only.csv.gz")
+    os.makedirs(f"{z.root}/landing/ds", exist_ok=True)
+    with open(f"{z.root}/landing/ds/only.csv.gz", "wb") as fh:
+        fh.write(gzip.compress(b"1,a\n2,b\n"))
+    z.land("other.csv", ["9,z"])
+    row = z.run(T1)
+    assert row.execution_status == "success" and row.processed_file == "only.csv.gz"
+    assert z.rows() == [(1, "a"), (2, "b")]
+    assert z.landed() == ["other.csv"]
+    assert os.path.exists(f"{z.root}/archive/ds/only_20240926170000.csv.gz")
