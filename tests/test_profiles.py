@@ -77,8 +77,20 @@ def test_salted_lookup_join_equals_plain_join(spark):
     big = spark.range(0, 5000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
     lookup = spark.createDataFrame([(0, "zero"), (1, "one"), (5, "five")], "k long, name string")
     plain = sorted(map(tuple, big.join(lookup, "k").collect()))
-    salted = sorted(map(tuple, join_lookup(big, lookup, "k", max_rows=0, salt_buckets=7).collect()))
+    salted = sorted(map(tuple, join_lookup(big, lookup, "k", max_rows=0, salt_buckets=7, hot_rows=100).collect()))
     broadcast = sorted(map(tuple, join_lookup(big, lookup, "k").collect()))
     assert salted == plain == broadcast
-    semi = join_lookup(big, lookup.select("k"), "k", "left_semi", max_rows=0).count()
+    semi = join_lookup(big, lookup.select("k"), "k", "left_semi", max_rows=0, hot_rows=100).count()
     assert semi == big.join(lookup, "k", "left_semi").count()
+
+
+def test_salting_only_hot_keys_keeps_every_match(spark):
+    from ingestkit.operators.sizing import join_lookup
+
+    hot = spark.range(0, 3000).select(F.lit(7).cast("long").alias("k"), F.col("id").alias("v"))
+    cold = spark.range(0, 50).select(F.col("id").alias("k"), F.col("id").alias("v"))
+    big = hot.unionByName(cold)
+    lookup = spark.range(0, 60).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    plain = sorted(map(tuple, big.join(lookup, "k").collect()))
+    salted = sorted(map(tuple, join_lookup(big, lookup, "k", max_rows=0, salt_buckets=5, hot_rows=1000).collect()))
+    assert salted == plain
