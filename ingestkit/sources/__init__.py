@@ -2,12 +2,15 @@
 
 from ingestkit.sources.files import (
     FILE_COLUMN,
+    file_name_of,
     infer_parquet_schema,
     read_csv,
     read_csv_text,
+    read_lines,
     read_parquet,
     read_parquet_merged,
 )
+from ingestkit.sources.footers import file_schemas, schema_drift
 from ingestkit.sources.manifest import (
     classify_listing,
     is_data_file,
@@ -20,6 +23,10 @@ from ingestkit.tables import read_target
 __all__ = [
     "FILE_COLUMN",
     "classify_listing",
+    "file_name_of",
+    "file_schemas",
+    "read_lines",
+    "schema_drift",
     "infer_parquet_schema",
     "is_data_file",
     "landing_manifest",
