@@ -33,6 +33,7 @@ from ingestkit.operators.counts import Reconciliation
 from ingestkit.operators.loads import finish_run, save_json, shape_batch
 from ingestkit.operators.writes import (
     detach_partitions,
+    evolve_schema,
     load_partitions,
     partition_rows,
     write_batch,
@@ -157,7 +158,9 @@ def stream_load(
 
     business = business_schema(table_schema(spark, target))
     if not business.fields:
+        # a target created without business columns takes the schema inferred from its files
         business = infer_and_store_schema(spark, spec, folder, state_dir)
+        evolve_schema(spark, target, business)
     stream = shape_batch(open_stream(spark, spec, folder, business, max_files), spec, now)
     before = count_rows(spark, target)
 

@@ -301,3 +301,19 @@ def test_single_file_source_loads_and_archives_with_its_stamp(spark, scratch):
     assert z.rows() == [(1, "a"), (2, "b")]
     assert z.landed() == ["other.csv"]
     assert os.path.exists(f"{z.root}/archive/ds/only_20240926170000.csv.gz")
+
+
+def test_stream_into_a_target_without_columns_infers_and_keeps_the_schema(spark, scratch):
+    from ingestkit.functions.columns import LINEAGE_COLUMNS
+
+    lineage_only = T.StructType([f for f in SCHEMA.fields if f.name in LINEAGE_COLUMNS])
+    z = Landing(spark, scratch, fmt="parquet", load_type="incremental_load", processing="auto_loader")
+    spark.sql(f"DROP TABLE {z.table}")
+    create_target_table(spark, z.table, lineage_only, f"{scratch}/warehouse/bare")
+    land_parquet(z, "a.parquet", [(1, "a"), (2, "b")])
+    z.run(T1)
+    stored = open(f"{z.state}/ds/checkpoints/_schema.json").read()
+    land_parquet(z, "b.parquet", [(3, "c")])
+    z.run(T2)
+    assert open(f"{z.state}/ds/checkpoints/_schema.json").read() == stored
+    assert sorted((r.id, r.v) for r in read_target(spark, z.table).collect()) == [(1, "a"), (2, "b"), (3, "c")]
