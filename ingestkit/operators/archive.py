@@ -130,9 +130,11 @@ def move_files(spark: SparkSession, plan_location: str) -> DataFrame:
     Re-running the same plan is safe: completed moves report ``moved = true`` again.
     """
     plan = spark.read.parquet(plan_location)
-    # spread the list over the executors: moves on object stores are copies and take time
-    plan = plan.repartition(spark.sparkContext.defaultParallelism)
-    return plan.mapInPandas(_move_partition, MOVE_SCHEMA)
+    # spread the list over the executors (moves on object stores are copies and take time),
+    # about 16 files per task, never more tasks than the cluster runs at once
+    files = plan.count()
+    tasks = max(1, min(spark.sparkContext.defaultParallelism, -(-files // 16)))
+    return plan.repartition(tasks).mapInPandas(_move_partition, MOVE_SCHEMA)
 
 
 def archive(

@@ -224,9 +224,14 @@ def stream_load(
         F.col("size_bytes") == 0
     )
     files = files.unionByName(empty.select("folder", "name", "file_path", "path")).dropDuplicates(["path"])
+    # the run's file list is used for the move plan and the audit text: resolve it once
+    listed = files.collect()
+    files = spark.createDataFrame(listed, files.schema)
+    names_text = ", ".join(sorted(r["name"] for r in listed)) or None
     row = finish_run(
         spark, spec, files=files, counts=counts, start=start, end=clock(), now=now,
         run_dir=run_dir, audit_table=audit_table, storage_root=storage_root,
+        processed_file=names_text,
     )
     save_json(spark, f"{run_dir}/done", {"run_id": run_id})
     return row
