@@ -248,6 +248,7 @@ def ingest(
     max_files: int | None = None,
     evolve_schema: bool = False,
     quarantine_table: str | None = None,
+    keep_existing: bool = False,
 ) -> DataFrame:
     """Run one dataset on its configured path and return its audit row.
 
@@ -257,7 +258,8 @@ def ingest(
     a batch load first adds to the target the columns its files carry and it lacks.  With
     ``quarantine_table`` a batch load of single-line CSV writes lines that do not fit the target
     (wrong field count, or a value that does not type) to that table with the reason, and loads
-    only the good lines.
+    only the good lines.  With ``keep_existing`` a streaming full load appends the reloaded rows
+    to the target's rows instead of replacing them.
     """
     start = clock()
     if spec.problems():
@@ -278,7 +280,7 @@ def ingest(
             files_per_batch = 1000
         return stream_load(
             spark, spec, storage_root=storage_root, state_dir=state_dir, audit_table=audit_table,
-            clock=clock, max_files=files_per_batch,
+            clock=clock, max_files=files_per_batch, keep_existing=keep_existing,
         )
     except Exception as error:
         # every failed run leaves an audit row (with no end time, as errored runs are recorded);

@@ -143,8 +143,13 @@ def stream_load(
     audit_table: str,
     clock: Callable[[], datetime],
     max_files: int | None = None,
+    keep_existing: bool = False,
 ) -> DataFrame:
-    """Drain the unseen files of a dataset's folder into its target; return the audit row."""
+    """Drain the unseen files of a dataset's folder into its target; return the audit row.
+
+    A full load forgets which files were seen and reloads every file present; it replaces the
+    target's rows unless ``keep_existing``, in which case the reloaded rows are appended to them.
+    """
     start = clock()
     now = start
     folder = join_path(storage_root, spec.source_loc)
@@ -201,8 +206,8 @@ def stream_load(
         F.coalesce(F.sum("replaced"), F.lit(0)).alias("replaced"),
     ).first()
     source, replaced = totals["rows"], totals["replaced"]
-    if replaces and mine.count() == 0:
-        # a full load that found nothing to read leaves the target as it is
+    if replaces and (keep_existing or mine.count() == 0):
+        # a full load that found nothing to read, or keeps what is there, only appends
         replaces = False
     if replaces:
         prefix = f"g{generation:06d}-"

@@ -317,3 +317,13 @@ def test_stream_into_a_target_without_columns_infers_and_keeps_the_schema(spark,
     z.run(T2)
     assert open(f"{z.state}/ds/checkpoints/_schema.json").read() == stored
     assert sorted((r.id, r.v) for r in read_target(spark, z.table).collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_stream_reload_can_keep_existing_rows(spark, scratch):
+    z = Landing(spark, scratch, load_type="full_load", processing="structured_streaming")
+    z.land("a.csv", ["1,a"])
+    z.run(T1)
+    z.land("a.csv", ["1,a"])
+    row = z.run(T2, keep_existing=True)
+    assert row.execution_status == "success"
+    assert z.rows() == [(1, "a"), (1, "a")]
