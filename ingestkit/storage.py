@@ -34,11 +34,16 @@ def join_path(root: str, logical: str) -> str:
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for run state: ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage.  Where it is unset (a local test session),
-    a fresh temporary folder is made and set as the session's checkpoint folder.
+    On a cluster this setting names shared storage; a checkpoint folder set on the context serves
+    as well.  Where neither is set (a local test session), a fresh temporary folder is made and
+    set as the session's checkpoint folder.
     """
     conf = spark.sparkContext.getConf()
-    shared = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    shared = (
+        conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if not shared:
         import tempfile
 
