@@ -17,9 +17,10 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,28 +153,35 @@ def scan(texts: pa.Array) -> pa.Array:
     )
 
 
-def words_in_filter(text: str | Column, wanted: HashFilter) -> Column:
-    """Distinct lower-cased words of a text that may be in the filtered set."""
-    hashes = WordHashes()
+def texts_per_word(docs: DataFrame, text: str, wanted: HashFilter, limit: int = 100_000) -> DataFrame:
+    """(word, n_word): how many texts hold each word that may be in the filtered set.
 
-    @F.arrow_udf("array<string>")
-    def some(texts: pa.Array) -> pa.Array:
-        out = []
-        for text in texts.to_pylist():
-            # any word may touch punctuation, so cut at whitespace first and look closer at the few
-            # distinct pieces only
-            pieces = " ".join(set((text or "").lower().split()))
-            words = list(set(WORD.findall(pieces)))
-            keep = wanted.may_hold(hashes.of([w.encode() for w in words])) if words else ()
-            out.append([w for w, k in zip(words, keep, strict=True) if k])
-        return pa.array(out, pa.list_(pa.string()))
+    Tasks count before they send anything, so a word that is in every text costs a row per task.
+    """
+    hashes = WordHashes()
 
-    return some(text)
+    def count(batches):
+        seen: Counter[str] = Counter()
+        for batch in batches:
+            for value in batch.column(0).to_pylist():
+                # any word may touch punctuation, so cut at whitespace first and look closer at the
+                # few distinct pieces only
+                words = list(set(WORD.findall(" ".join(set((value or "").lower().split())))))
+                if words:
+                    keep = wanted.may_hold(hashes.of([w.encode() for w in words]))
+                    seen.update(w for w, k in zip(words, keep, strict=True) if k)
+            if len(seen) > limit:
+                yield pa.RecordBatch.from_pydict({"word": list(seen), "n": list(seen.values())})
+                seen.clear()
+        if seen:
+            yield pa.RecordBatch.from_pydict({"word": list(seen), "n": list(seen.values())})
+
+    return docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n_word"))
 
 
 @F.arrow_udf(T.LongType())
 def word_hash(words: pa.Array) -> pa.Array:
-    """The signed form of the hash that ``words_in_filter`` looks up."""
+    """The signed form of the hash that ``texts_per_word`` looks up."""
     import numpy as np
 
     values = WordHashes().of([w.encode() for w in words.to_pylist()])
@@ -200,10 +208,7 @@ def disclosing_words(
     )
     together = stored(together, "pii-pairs")
     wanted = hash_filter(together.select("word").distinct().select(word_hash("word").alias("h")), "h")
-    word_docs = (
-        docs.select(F.explode(words_in_filter(F.col(text), wanted)).alias("word"))
-        .groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
-    )
+    word_docs = texts_per_word(docs, text, wanted)
     entity_docs = (
         mentions.select("_row", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
     )
