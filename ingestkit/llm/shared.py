@@ -90,7 +90,7 @@ def hash_filter(hashes: DataFrame, column: str) -> HashFilter:
 class WordHashes(dict):
     """64-bit hashes of words, remembered; forgets all once it holds ``limit`` words."""
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = 400_000):
         super().__init__()
         self.limit = limit
 

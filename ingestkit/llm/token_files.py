@@ -33,7 +33,7 @@ class Encoder(dict):
     Texts with other white space next to a space are encoded whole.
     """
 
-    def __init__(self, path: str, limit: int = 1_500_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         super().__init__()
