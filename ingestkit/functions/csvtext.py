@@ -22,14 +22,15 @@ def _field_pattern(delimiter: str, quote: str, escape: str) -> str:
         quoted = f"{q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q}"
     else:
         quoted = f"{q}[^{q}{e}]*+(?:{e}.[^{q}{e}]*+)*+{q}"
-    # a field starts the line or follows a delimiter; quoted text may be followed by stray text
-    return f"(?:^|{d})({quoted}[^{d}]*|[^{d}]*)"
+    # every field follows a delimiter; quoted text may be followed by stray text
+    return f"{d}({quoted}[^{d}]*|[^{d}]*)"
 
 
 def split_fields(line: Column, delimiter: str = ",", quote: str = '"', escape: str = "\\") -> Column:
     """The raw fields of one CSV line, quotes kept, as ``ARRAY<STRING>``."""
     pattern = _field_pattern(delimiter, quote, escape)
-    return F.regexp_extract_all(line, F.lit(pattern), 1)
+    # with a delimiter in front, an empty first field is found like any other
+    return F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(pattern), 1)
 
 
 def unquote(field: Column, quote: str = '"', escape: str = "\\") -> Column:

@@ -24,17 +24,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INTEGER_FORM = r"^[+-]?[0-9]+$"
-DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)$"
-FLOAT_FORM = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-BOOLEAN_FORM = r"^(?i)(true|false)$"
+# \z is the very end of a value; $ would also match before a final line break
+INTEGER_FORM = r"^[+-]?[0-9]+\z"
+DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)\z"
+FLOAT_FORM = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+BOOLEAN_FORM = r"^(?i)(true|false)\z"
 
 
 def decimal_form(scale: int) -> str:
     if scale == 0:
-        return r"^[+-]?[0-9]+\.?$"
-    return r"^[+-]?[0-9]+(\.[0-9]{0," + str(scale) + r"})?$"
+        return r"^[+-]?[0-9]+\.?\z"
+    return r"^[+-]?[0-9]+(\.[0-9]{0," + str(scale) + r"})?\z"
 
 
 def parse_utc_timestamp(text: Column) -> Column:

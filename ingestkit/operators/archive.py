@@ -95,6 +95,16 @@ MOVE_SCHEMA = T.StructType(
 )
 
 
+def _same_content(fs, first: str, second: str, chunk: int = 1 << 20) -> bool:
+    with fs.open_input_stream(first) as a, fs.open_input_stream(second) as b:
+        while True:
+            x, y = a.read(chunk), b.read(chunk)
+            if x != y:
+                return False
+            if not x:
+                return True
+
+
 def _move_partition(batches):
     import pandas as pd
     import pyarrow.fs as pafs
@@ -113,9 +123,9 @@ def _move_partition(batches):
             elif s_info.type == missing and d_info.type != missing:
                 moved.append(True)
             elif s_info.type != missing and d_info.type != missing:
-                if s_info.size != d_info.size:
+                if s_info.size != d_info.size or not _same_content(fs, s, d):
                     raise OSError(f"archive destination {dst} exists with other content")
-                fs.delete_file(s)
+                fs.move(s, d)
                 moved.append(True)
             else:
                 moved.append(False)
@@ -149,7 +159,8 @@ def archive(
     (source, destination, moved), stored beside the plan.
 
     The plan is written to ``state_dir`` first.  A plan already there (from an interrupted
-    attempt of the same run) is reused unchanged.
+    attempt of the same run) is reused unchanged.  A file that is in neither place is an error: it
+    was read, so it must not be taken for archived.
     """
     plan_location = f"{state_dir}/archive_plan"
     report_location = f"{state_dir}/archive_report"
@@ -157,4 +168,8 @@ def archive(
         plan = archive_destinations(files, spec, now, storage_root)
         plan.write.mode("overwrite").parquet(plan_location)
     move_files(spark, plan_location).write.mode("overwrite").parquet(report_location)
-    return spark.read.parquet(report_location)
+    report = spark.read.parquet(report_location)
+    lost = report.where(~F.col("moved")).select("source").take(3)
+    if lost:
+        raise OSError(f"files to archive are missing: {', '.join(r['source'] for r in lost)}")
+    return report

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ingestkit.functions.columns import LINEAGE_COLUMNS
 from ingestkit.tables import LOAD_ID, data_schema, quote_name
 
 
@@ -52,6 +53,12 @@ def evolve_schema(spark: SparkSession, table: str, incoming: T.StructType) -> li
     return [f.name for f in new]
 
 
+def add_lineage_columns(table: str, batch: DataFrame) -> list[str]:
+    """Add the lineage columns of ``batch`` that its target lacks."""
+    lineage = T.StructType([f for f in batch.schema.fields if f.name in LINEAGE_COLUMNS])
+    return evolve_schema(batch.sparkSession, table, lineage)
+
+
 def load_partitions(spark: SparkSession, table: str) -> list[str]:
     """Load ids currently attached to a load-partitioned table."""
     rows = spark.sql(f"SHOW PARTITIONS {quote_name(table)}").collect()

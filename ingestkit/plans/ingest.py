@@ -29,12 +29,18 @@ from ingestkit.operators.loads import (
     shape_batch,
     utc_now,
 )
-from ingestkit.operators.writes import partition_rows, write_batch
+from ingestkit.operators.writes import (
+    add_lineage_columns,
+    detach_partitions,
+    load_partitions,
+    partition_rows,
+    write_batch,
+)
 from ingestkit.sources.files import read_csv, read_parquet
 from ingestkit.sources.manifest import landing_manifest, single_file_manifest
 from ingestkit.spec import ConfigError, DatasetSpec
 from ingestkit.storage import list_names, path_exists, shared_work_dir
-from ingestkit.tables import business_schema, count_rows, table_schema
+from ingestkit.tables import business_schema, count_rows, has_load_partition, table_schema
 
 AUDIT_TABLE = "ops.ingest_audit"
 
@@ -89,7 +95,7 @@ def evolve_target(spark: SparkSession, spec: DatasetSpec, files: DataFrame) -> l
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
-        T.StructField("line_no", T.LongType()),
+        T.StructField("line_no", T.IntegerType()),
         T.StructField("line", T.StringType()),
         T.StructField("reason", T.StringType()),
     ]
@@ -155,9 +161,13 @@ def batch_load(
 ) -> DataFrame:
     """Load every data file present in one batch run and return the run's audit row.
 
-    The manifest is saved before the write; a run interrupted after that point is finished by the
-    next call under the same load id: its partition is rewritten (stamped with the new clock)
-    unless its write had completed, and its files are archived once.
+    The manifest is saved before the write.  A run interrupted after that point is finished by the
+    next call under the same load id.  If its write had completed, its files are archived; if not,
+    the folder is listed again, so files replaced, removed or landed since are treated as they are
+    now, and the partition is rewritten.
+
+    The rows of a run are counted in its own partition.  If they are not those of the source, that
+    partition is detached again and a full load leaves the earlier rows in place.
     """
     start = clock()
     runs_dir = f"{state_dir}/runs"
@@ -166,20 +176,23 @@ def batch_load(
     if not resumed:
         run_id = f"{start:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
     run_dir = f"{runs_dir}/{run_id}"
-    if not resumed:
+    written = load_json(spark, f"{run_dir}/written") if resumed else None
+    listing = written.get("manifest", "manifest") if written else "manifest"
+    if written is None:
+        if resumed:
+            listing = f"manifest-{uuid.uuid4().hex[:12]}"
         if spec.is_single_file:
             manifest = single_file_manifest(spark, spec.source_loc, storage_root)
         else:
             manifest = landing_manifest(spark, spec.source_loc, spec.file_format, storage_root)
-        manifest.write.mode("overwrite").parquet(f"{run_dir}/manifest")
-    files = spark.read.parquet(f"{run_dir}/manifest")
+        manifest.write.parquet(f"{run_dir}/{listing}")
+    files = spark.read.parquet(f"{run_dir}/{listing}")
     # the reader needs the paths on Spark's driver anyway; one collect serves every later step
     listed = files.select("name", "file_path", "size_bytes").collect()
     names_text = ", ".join(sorted(r["name"] for r in listed)) or None
     target = spec.target_table
     replaces = spec.load_type == "full_load"
 
-    written = load_json(spark, f"{run_dir}/written")
     if written is not None:
         # the write finished before the interruption: reconcile and archive only
         now = datetime.fromisoformat(written["now"])
@@ -203,26 +216,34 @@ def batch_load(
             else:
                 good = read_landing(spark, spec, listed)
             batch = shape_batch(good, spec, now)
+            add_lineage_columns(target, batch)
+            own_partition = has_load_partition(spark, target)
             # rows an interrupted attempt of this run already stored are replaced, not added
             replaced = partition_rows(spark, target, run_id)
             observed = Observation(f"source_{uuid.uuid4().hex}")
             batch = batch.observe(observed, F.count(F.lit(1)).alias("rows"))
             try:
-                write_batch(batch, target, run_id, replace_all=replaces)
+                write_batch(batch, target, run_id, replace_all=replaces and not own_partition)
             except Exception as error:
                 source = read_landing(spark, spec, listed).count()
-                audit_failure(
+                error.audit_row = audit_failure(
                     spark, spec, audit_table=audit_table, start=start, end=clock(),
                     source=source, before=before, after=count_rows(spark, target),
                     processed_file=names_text,
                 )
-                error.ingest_audited = True
                 raise
             source = int(observed.get["rows"]) + rejected
+            if own_partition:
+                complete = partition_rows(spark, target, run_id) == source - rejected
+                earlier = {p for p in load_partitions(spark, target) if p != run_id}
+                if not complete:
+                    detach_partitions(spark, target, keep=earlier)
+                elif replaces:
+                    detach_partitions(spark, target, keep={run_id})
             save_json(
                 spark, f"{run_dir}/written",
                 {"run_id": run_id, "now": now.isoformat(), "source": source, "before": before,
-                 "rejected": rejected, "replaced": replaced},
+                 "rejected": rejected, "replaced": replaced, "manifest": listing},
             )
             counts = Reconciliation(
                 source=source, before=before, after=count_rows(spark, target), replaces=replaces,
@@ -263,8 +284,12 @@ def ingest(
     """
     start = clock()
     if spec.problems():
-        audit_failure(spark, spec, audit_table=audit_table, start=start, end=None)
-        spec.validate()
+        rejected = audit_failure(spark, spec, audit_table=audit_table, start=start, end=None)
+        try:
+            spec.validate()
+        except ConfigError as error:
+            error.audit_row = rejected
+            raise
     state_dir = f"{state_root or default_state_root(spark)}/{spec.dataset_name}"
     try:
         if spec.processing_type == "structured_api":
@@ -285,8 +310,8 @@ def ingest(
     except Exception as error:
         # every failed run leaves an audit row (with no end time, as errored runs are recorded);
         # a failed write has already written its own, with its counts
-        if not getattr(error, "ingest_audited", False):
-            audit_failure(spark, spec, audit_table=audit_table, start=start, end=None)
+        if not hasattr(error, "audit_row"):
+            error.audit_row = audit_failure(spark, spec, audit_table=audit_table, start=start, end=None)
         raise
 
 
@@ -304,11 +329,11 @@ def ingest_all(
     for spec in specs:
         try:
             rows.append(ingest(spark, spec, **options))
-        except ConfigError:
-            continue
-        except Exception:
-            # the failed run has audited itself; keep going with the next dataset
-            continue
+        except Exception as error:
+            # a rejected or failed run has audited itself; keep going with the next dataset
+            if not hasattr(error, "audit_row"):
+                raise
+            rows.append(error.audit_row)
     names = [s.dataset_name for s in specs]
     if not rows:
         return spark.table(audit_table).where(F.col("dataset_name").isin(names)).limit(0)

@@ -88,6 +88,13 @@ class DatasetSpec:
     env: str = ""
     config: dict[str, Any] = field(default_factory=dict, compare=False, hash=False)
 
+    def __post_init__(self) -> None:
+        """Folders end in a slash, whether or not the config writes one."""
+        if self.source_loc and not self.source_loc.endswith("/") and not self.is_single_file:
+            object.__setattr__(self, "source_loc", self.source_loc + "/")
+        if self.archive_loc and not self.archive_loc.endswith("/"):
+            object.__setattr__(self, "archive_loc", self.archive_loc + "/")
+
     @classmethod
     def from_config(cls, row: dict[str, Any]) -> "DatasetSpec":
         """Build a spec from one config row.  Null CSV options mean "use the default"."""

@@ -35,8 +35,8 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for run state: ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage; a checkpoint folder set on the context serves
-    as well.  Where neither is set (a local test session), a fresh temporary folder is made and
-    set as the session's checkpoint folder.
+    as well.  Where neither is set, a session on one machine gets a fresh temporary folder; on a
+    cluster, whose machines do not share such a folder, this is an error.
     """
     conf = spark.sparkContext.getConf()
     shared = (
@@ -45,6 +45,8 @@ def shared_work_dir(spark: SparkSession) -> str:
         or spark.sparkContext.getCheckpointDir()
     )
     if not shared:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         import tempfile
 
         shared = tempfile.mkdtemp(prefix="ingestkit-")

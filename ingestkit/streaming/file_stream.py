@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestkit.operators.counts import Reconciliation
-from ingestkit.operators.loads import finish_run, save_json, shape_batch
+from ingestkit.operators.loads import finish_run, load_json, save_json, shape_batch
 from ingestkit.operators.writes import (
     detach_partitions,
+    add_lineage_columns,
     evolve_schema,
     load_partitions,
     partition_rows,
@@ -42,6 +43,7 @@ from ingestkit.sources.files import (
     FILE_COLUMN,
     bind_parquet,
     file_name_of,
+    infer_parquet_schema,
     text_schema,
     type_text_columns,
 )
@@ -78,6 +80,12 @@ def stored_schema(spark: SparkSession, state_dir: str) -> T.StructType | None:
     return T.StructType.fromJson(json.loads(text)) if text else None
 
 
+def filled_files(spark: SparkSession, spec: DatasetSpec, folder: str) -> list[str]:
+    """Paths of the data files in a folder that are not empty; an empty file has no footer."""
+    listed = landing_manifest(spark, folder, spec.file_format).where("size_bytes > 0")
+    return [r["file_path"] for r in listed.select("file_path").orderBy("file_path").collect()]
+
+
 def infer_and_store_schema(
     spark: SparkSession, spec: DatasetSpec, folder: str, state_dir: str
 ) -> T.StructType:
@@ -86,22 +94,28 @@ def infer_and_store_schema(
     known = stored_schema(spark, state_dir)
     if known is not None:
         return known
+    paths = filled_files(spark, spec, folder)
+    if not paths:
+        raise ValueError(f"no rows have landed in {folder} to infer a schema from")
     if spec.file_format == "parquet":
-        reader = spark.read.option("mergeSchema", "true").option("pathGlobFilter", glob_for("parquet"))
-        schema = reader.parquet(folder).schema
+        schema = infer_parquet_schema(spark, paths)
     else:
         opts = spec.dialect.reader_options() | {"inferSchema": "true"}
-        schema = spark.read.options(**opts).option("pathGlobFilter", glob_for("csv")).csv(folder).schema
+        schema = spark.read.options(**opts).csv(paths).schema
     write_text(spark, f"{state_dir}/checkpoints/_schema.json", schema.json())
     return schema
 
 
-def _stream_read_schema(business: T.StructType) -> T.StructType:
-    """Parquet read schema for a stream: DATE targets are read with the files' timestamp type."""
+def _stream_read_schema(business: T.StructType, paths: list[str], spark: SparkSession) -> T.StructType:
+    """Parquet read schema for a stream: DATE targets are read with the type the files have, a date
+    or a timestamp."""
+    landed = {}
+    if paths and any(isinstance(f.dataType, T.DateType) for f in business.fields):
+        landed = {f.name: f.dataType for f in infer_parquet_schema(spark, paths[-1:]).fields}
     fields = []
     for f in business.fields:
         if isinstance(f.dataType, T.DateType):
-            fields.append(T.StructField(f.name, T.TimestampType(), True))
+            fields.append(T.StructField(f.name, landed.get(f.name, T.TimestampType()), True))
         else:
             fields.append(f)
     return T.StructType(fields)
@@ -118,8 +132,12 @@ def open_stream(
         raw = reader.schema(text_schema(business)).options(**spec.dialect.reader_options()).csv(folder)
         raw = raw.withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
         return type_text_columns(raw, business, (FILE_COLUMN,))
-    raw = reader.schema(_stream_read_schema(business)).parquet(folder)
-    raw = raw.withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
+    paths = filled_files(spark, spec, folder)
+    raw = reader.schema(_stream_read_schema(business, paths, spark)).parquet(folder)
+    # a file named like a checkpoint is no data file, here as in a manifest
+    raw = raw.withColumn(FILE_COLUMN, F.col("_metadata.file_path")).where(
+        ~file_name_of(F.col(FILE_COLUMN)).contains("checkpoint")
+    )
     return bind_parquet(raw, business, (FILE_COLUMN,))
 
 
@@ -149,6 +167,10 @@ def stream_load(
 
     A full load forgets which files were seen and reloads every file present; it replaces the
     target's rows unless ``keep_existing``, in which case the reloaded rows are appended to them.
+    If a full load fails, what it wrote is detached and the earlier rows stay.
+
+    The run settles every micro-batch not settled yet, those of a run that stopped before its audit
+    included: it counts their rows, audits their files and archives them.
     """
     start = clock()
     now = start
@@ -168,6 +190,11 @@ def stream_load(
         evolve_schema(spark, target, business)
     stream = shape_batch(open_stream(spark, spec, folder, business, max_files), spec, now)
     before = count_rows(spark, target)
+    # only files empty before the stream started count as read; one that lands later may be filling
+    empty = landing_manifest(spark, spec.source_loc, spec.file_format, storage_root).where(
+        F.col("size_bytes") == 0
+    )
+    generation_prefix = f"g{generation:06d}-"
 
     def write_micro_batch(batch: DataFrame, batch_id: int) -> None:
         # rows and files of the micro-batch are observed on the write itself: one pass
@@ -180,6 +207,7 @@ def stream_load(
         load_id = f"g{generation:06d}-b{batch_id:09d}"
         # a replayed micro-batch replaces what its first attempt stored
         replaced = partition_rows(batch.sparkSession, target, load_id)
+        add_lineage_columns(target, batch.drop(FILE_COLUMN))
         write_batch(batch, target, load_id, replace_all=False)
         metrics = observed.get
         rows = int(metrics["rows"])
@@ -196,23 +224,34 @@ def stream_load(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream load of {spec.dataset_name} failed") from None
-
-    mine = batch_records(spark, state_dir, generation).where(F.col("run_id") == run_id)
+    try:
+        query.awaitTermination()
+    except Exception:
+        if replaces:
+            earlier = {p for p in load_partitions(spark, target) if not p.startswith(generation_prefix)}
+            detach_partitions(spark, target, keep=earlier)
+        raise
+
+    settled_file = f"{state_dir}/settled-g{generation:06d}.json"
+    settled = (load_json(spark, settled_file) or {"batch_id": -1})["batch_id"]
+    mine = batch_records(spark, state_dir, generation).where(F.col("batch_id") > settled)
+    stopped = F.col("run_id") != run_id
     totals = mine.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum("replaced"), F.lit(0)).alias("replaced"),
+        F.coalesce(F.sum(F.when(~stopped, F.col("replaced"))), F.lit(0)).alias("replaced"),
+        F.coalesce(F.sum(F.when(stopped, F.col("rows"))), F.lit(0)).alias("earlier"),
+        F.max("batch_id").alias("last"),
     ).first()
     source, replaced = totals["rows"], totals["replaced"]
+    if not replaces:
+        # rows of a stopped run were in the target before this one began
+        before -= int(totals["earlier"])
     if replaces and (keep_existing or mine.count() == 0):
         # a full load that found nothing to read, or keeps what is there, only appends
         replaces = False
     if replaces:
-        prefix = f"g{generation:06d}-"
         detach_partitions(
-            spark, target, keep={p for p in load_partitions(spark, target) if p.startswith(prefix)}
+            spark, target, keep={p for p in load_partitions(spark, target) if p.startswith(generation_prefix)}
         )
     counts = Reconciliation(
         source=int(source), before=before, after=count_rows(spark, target), replaces=replaces,
@@ -225,9 +264,6 @@ def stream_load(
         "file_path",
     ).withColumn("path", F.concat(F.col("folder"), F.col("name")))
     # empty data files carry no rows for a scan to report; they are done with all the same
-    empty = landing_manifest(spark, spec.source_loc, spec.file_format, storage_root).where(
-        F.col("size_bytes") == 0
-    )
     files = files.unionByName(empty.select("folder", "name", "file_path", "path")).dropDuplicates(["path"])
     # the run's file list is used for the move plan and the audit text: resolve it once
     listed = files.collect()
@@ -238,6 +274,8 @@ def stream_load(
         run_dir=run_dir, audit_table=audit_table, storage_root=storage_root,
         processed_file=names_text,
     )
+    if totals["last"] is not None and counts.balanced:
+        save_json(spark, settled_file, {"batch_id": totals["last"]})
     save_json(spark, f"{run_dir}/done", {"run_id": run_id})
     return row
 

@@ -194,7 +194,7 @@ def test_ingest_all_audits_the_rejected_dataset_and_goes_on(spark, scratch):
     )
     out = ingest_all(spark, [bad, good.spec], storage_root=good.root, state_root=good.state,
                      audit_table=good.audit, clock=lambda: T1)
-    assert [r.dataset_name for r in out.collect()] == ["ds"]
+    assert [r.dataset_name for r in out.collect()] == ["bad", "ds"]
     statuses = {r.dataset_name: r.execution_status for r in spark.table(good.audit).collect()}
     assert statuses == {"bad": "failure", "ds": "success"}
 
