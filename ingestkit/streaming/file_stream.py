@@ -47,9 +47,9 @@ from ingestkit.sources.files import (
     text_schema,
     type_text_columns,
 )
-from ingestkit.sources.manifest import landing_manifest
+from ingestkit.sources.manifest import is_data_file, landing_manifest
 from ingestkit.spec import DATA_SUFFIXES, DatasetSpec
-from ingestkit.storage import join_path, list_names, path_exists, read_text, write_text
+from ingestkit.storage import join_path, list_entries, list_names, path_exists, read_text, write_text
 from ingestkit.tables import business_schema, count_rows, table_schema
 
 BATCH_RECORD_SCHEMA = T.StructType(
@@ -82,7 +82,8 @@ def stored_schema(spark: SparkSession, state_dir: str) -> T.StructType | None:
 
 def filled_files(spark: SparkSession, spec: DatasetSpec, folder: str) -> list[str]:
     """Paths of the data files in a folder that are not empty; an empty file has no footer."""
-    listed = landing_manifest(spark, folder, spec.file_format).where("size_bytes > 0")
+    data = is_data_file(F.col("name"), F.col("name"), spec.file_format)
+    listed = list_entries(spark, folder).where(data & ~F.col("is_dir") & (F.col("size_bytes") > 0))
     return [r["file_path"] for r in listed.select("file_path").orderBy("file_path").collect()]
 
 
