@@ -33,12 +33,13 @@ class Encoder(dict):
     Texts with other white space next to a space are encoded whole.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 800_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.marks = {mark: self.whole(mark) for mark in ".,;:!?"}
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -46,13 +47,11 @@ class Encoder(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise LookupError
+        if word[-1] in self.marks and word[-2:-1].isalpha():
+            return self[word[:-1]] + self.marks[word[-1]]  # a mark after a word is a token of its own
         if len(self) >= self.limit:
             self.clear()
-        if word[-1] in ".,;:!?" and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self.whole(word[-1])
-        else:
-            ids = self.whole(" " + word)
-        self[word] = ids
+        ids = self[word] = self.whole(" " + word)
         return ids
 
     def encode(self, text: str) -> bytes:
