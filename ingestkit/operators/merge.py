@@ -153,100 +153,87 @@ def scd2_merge(
     return closed.unionByName(opened)
 
 
+def _version(columns, history: DataFrame, business, current: Column, start: Column, end: Column):
+    """A new history row: business columns as they are, history columns as given, the rest null."""
+    stamps = {"iscurrent": current, "effective_start_date": start, "effective_end_date": end}
+    return [
+        F.col(c) if c in business
+        else stamps.get(c, F.lit(None).cast(history.schema[c].dataType)).alias(c)
+        for c in columns
+    ]
+
+
 def replay_history(
     history: DataFrame,
     deliveries: DataFrame,
     keys,
     compare: list[str],
-    order: list[str],
+    delivery: list[str],
+    position: list[str],
     clock: str,
 ) -> DataFrame:
     """Replay deliveries through the type-2 merge, one delivery after another, in one pass.
 
-    ``deliveries`` holds every record of every delivery with the ordering columns ``order``
-    (delivery first, then position) and ``clock``, the timestamp at which its delivery is merged.
-    Merging deliveries one at a time is equivalent to: take the last record per key of each
-    delivery, then walk each key's sequence of versions (current history first) and open a version
-    whenever the compared values change; each opened version closes its predecessor at the
-    clock of the delivery that replaced it.  A window over each key's deliveries does that walk,
-    so the replay is one shuffle by key whatever the number of deliveries.  Records with a null key
-    never match: every one of them opens its own version.
+    ``deliveries`` holds every record of every delivery: the columns ``delivery`` name and order the
+    deliveries, ``position`` orders the records of one, and ``clock`` is when it is merged.
+
+    A delivery's last record per key counts.  Where a key's compared values change from one
+    delivery to the next, a version starts, and it lasts until they change again.  A key's first
+    delivery also meets the versions that are current in ``history``, of which there may be
+    several: those with other values close at its clock, and those with equal values stand for
+    its version and close when that would.  Records with a null key never match: every one of them
+    opens its own version.
+
+    The work is one window over each key's deliveries and one join with the history by key.
     """
     keys = clean_keys(keys)
-    cols = history.columns
-    business = [c for c in deliveries.columns if c not in order and c != clock]
-    delivery_col = order[0]
-    history = history.dropDuplicates()
-    per_delivery = last_per_key(deliveries, [*keys, delivery_col], [*order[1:], clock], keep_order=True)
-    not_null = None
-    for k in keys:
-        nn = F.col(k).isNotNull()
-        not_null = nn if not_null is None else not_null & nn
-    keyed = per_delivery.where(not_null)
-    null_keyed = deliveries.where(~not_null)
-
-    current = history.where(F.col("iscurrent") == "Y")
-    others = history.where(~(F.col("iscurrent") == "Y") | F.col("iscurrent").isNull())
-    seq = current.select(
-        *keys, *compare, *[c for c in business if c not in keys and c not in compare],
-        F.lit(None).cast("timestamp").alias(clock), F.lit(0).alias("_stage"),
-        F.col("effective_start_date").alias("_start"), F.lit(None).cast(keyed.schema[delivery_col].dataType).alias(delivery_col),
-    ).unionByName(
-        keyed.select(
-            *keys, *compare, *[c for c in business if c not in keys and c not in compare],
-            F.col(clock), F.lit(1).alias("_stage"), F.col(clock).alias("_start"), F.col(delivery_col),
-        )
-    )
-    w = Window.partitionBy(*keys).orderBy("_stage", "_start", delivery_col)
-    prev_vals = [F.lag(c).over(w) for c in compare]
+    columns = history.columns
+    business = [c for c in deliveries.columns if c not in (*delivery, *position, clock)]
+    last = last_per_key(deliveries, [*keys, *delivery], [*position, clock], keep_order=True)
+    by_key = Window.partitionBy(*keys).orderBy(*delivery)
     changed = F.lit(False)
-    for c, p in zip(compare, prev_vals):
-        changed = changed | ~F.col(c).eqNullSafe(p)
-    has_prev = F.lag(F.lit(1)).over(w).isNotNull()
-    marked = seq.withColumn(
-        "_keep", (F.col("_stage") == 0) | ~has_prev | changed
-    ).where("_keep")
-    w2 = Window.partitionBy(*keys).orderBy("_stage", "_start", delivery_col)
-    nxt = marked.withColumn("_next_start", F.lead(F.col(clock)).over(w2))
-    versions_from_current = nxt.where(F.col("_stage") == 0)
-    # current history rows: closed if a later delivery changed them
-    hist_rows = current.alias("h").join(
-        versions_from_current.select(*keys, "_start", "_next_start").alias("n"),
-        [F.col(f"h.{k}").eqNullSafe(F.col(f"n.{k}")) for k in keys]
-        + [F.col("h.effective_start_date").eqNullSafe(F.col("n._start"))],
-        "left",
-    ).select(
+    for c in compare:
+        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(by_key))
+    first = F.row_number().over(by_key) == 1
+    versions = (
+        last.select("*", first.alias("_first"), changed.alias("_changed"))
+        .where(F.col("_first") | F.col("_changed"))
+        .withColumn("_until", F.lead(clock).over(by_key))
+    )
+
+    h, v = history.alias("h"), versions.where("_first").alias("v")
+    same_key = [F.col(f"h.{k}") == F.col(f"v.{k}") for k in keys]
+    closes = F.when(_differs("h", "v", compare), F.col(f"v.{clock}")).otherwise(F.col("v._until"))
+    ends = {
+        "iscurrent": F.when(closes.isNotNull(), F.lit("N")).otherwise(F.col("h.iscurrent")),
+        "effective_end_date": F.coalesce(closes, F.col("h.effective_end_date")),
+    }
+    matched = h.join(v, [*same_key, F.col("h.iscurrent") == "Y"], "left")
+    kept = matched.select(
         *[
-            F.when(F.col("n._next_start").isNotNull(), F.lit("N")).otherwise(F.col("h.iscurrent")).alias(c)
-            if c == "iscurrent"
-            else F.coalesce(F.col("n._next_start"), F.col("h.effective_end_date")).alias(c)
-            if c == "effective_end_date"
+            F.when(F.col("v._first"), ends[c]).otherwise(F.col(f"h.{c}")).alias(c) if c in ends
             else F.col(f"h.{c}").alias(c)
-            for c in cols
+            for c in columns
         ]
     )
-    new_rows = nxt.where(F.col("_stage") == 1).select(
-        *[
-            F.col(c).alias(c) if c in business
-            else F.when(F.col("_next_start").isNull(), F.lit("Y")).otherwise(F.lit("N")).alias(c)
-            if c == "iscurrent"
-            else F.col(clock).alias(c) if c == "effective_start_date"
-            else F.coalesce(F.col("_next_start"), end_of_time()).alias(c) if c == "effective_end_date"
-            else F.lit(None).cast(history.schema[c].dataType).alias(c)
-            for c in cols
-        ]
+
+    equal = [F.col(f"h.{c}").eqNullSafe(F.col(f"v.{c}")) for c in compare]
+    standing = history.where(F.col("iscurrent") == "Y").alias("h")
+    opened = versions.alias("v").join(standing, [F.col("v._first"), *same_key, *equal], "left_anti").select(
+        *_version(
+            columns, history, business,
+            F.when(F.col("_until").isNull(), "Y").otherwise("N"),
+            F.col(clock),
+            F.coalesce(F.col("_until"), end_of_time()),
+        )
     )
-    null_rows = null_keyed.select(
-        *[
-            F.col(c).alias(c) if c in business
-            else F.lit("Y").alias(c) if c == "iscurrent"
-            else F.col(clock).alias(c) if c == "effective_start_date"
-            else end_of_time().alias(c) if c == "effective_end_date"
-            else F.lit(None).cast(history.schema[c].dataType).alias(c)
-            for c in cols
-        ]
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    unmatched = deliveries.where(any_null).select(
+        *_version(columns, history, business, F.lit("Y"), F.col(clock), end_of_time())
     )
-    return others.select(*cols).unionByName(hist_rows).unionByName(new_rows).unionByName(null_rows)
+    return kept.unionByName(opened).unionByName(unmatched)
 
 
 def write_merged(merged: DataFrame, table: str, load_id: str) -> None:

@@ -37,9 +37,9 @@ from ingestkit.operators.writes import (
     write_batch,
 )
 from ingestkit.sources.files import read_csv, read_parquet
-from ingestkit.sources.manifest import landing_manifest, single_file_manifest
+from ingestkit.sources.manifest import dataset_manifest
 from ingestkit.spec import ConfigError, DatasetSpec
-from ingestkit.storage import list_names, path_exists, shared_work_dir
+from ingestkit.storage import path_exists, shared_work_dir
 from ingestkit.tables import business_schema, count_rows, has_load_partition, table_schema
 
 AUDIT_TABLE = "ops.ingest_audit"
@@ -66,11 +66,7 @@ def read_landing(spark: SparkSession, spec: DatasetSpec, files: DataFrame | list
 
 def count_source(spark: SparkSession, spec: DatasetSpec, storage_root: str = "") -> int:
     """Rows of every data file now in the dataset's landing location, loaded or not."""
-    if spec.is_single_file:
-        files = single_file_manifest(spark, spec.source_loc, storage_root)
-    else:
-        files = landing_manifest(spark, spec.source_loc, spec.file_format, storage_root)
-    return read_landing(spark, spec, files).count()
+    return read_landing(spark, spec, dataset_manifest(spark, spec, storage_root)).count()
 
 
 def evolve_target(spark: SparkSession, spec: DatasetSpec, files: DataFrame) -> list[str]:
@@ -111,7 +107,7 @@ def quarantine_landing(
     Only single-line dialects without a header can be judged line by line.
     """
     from ingestkit.plans.landing_reports import quarantine
-    from ingestkit.sources.files import FILE_COLUMN, file_name_of, read_lines, type_text_columns
+    from ingestkit.sources.files import FILE_COLUMN, file_name_of, number_lines, read_lines, type_text_columns
     from ingestkit.tables import create_target_table, table_exists
 
     d = spec.dialect
@@ -119,14 +115,15 @@ def quarantine_landing(
         raise ConfigError(f"dataset {spec.dataset_name!r}: quarantine needs single-line CSV without header")
     business = business_schema(table_schema(spark, spec.target_table))
     paths = sorted(r["file_path"] for r in listed)
-    lines = read_lines(spark, paths).withColumn(
-        "path", F.concat(F.lit(spec.source_loc), file_name_of(F.col(FILE_COLUMN)))
-    )
+    lines = read_lines(spark, paths)
     checked = quarantine(lines, business, d.delimiter, d.quote, d.escape)
     if not table_exists(spark, table):
         location = f"{shared_work_dir(spark)}/ingestkit-quarantine/{table}"
         create_target_table(spark, table, QUARANTINE_SCHEMA, location)
-    bad = checked.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
+    folder = spec.source_loc.rsplit("/", 1)[0] + "/"
+    bad = number_lines(checked.where(F.col("reason").isNotNull()), lines).select(
+        F.concat(F.lit(folder), file_name_of(F.col(FILE_COLUMN))).alias("path"), "line_no", "line", "reason"
+    )
     observed = Observation(f"rejected_{uuid.uuid4().hex}")
     write_batch(bad.observe(observed, F.count(F.lit(1)).alias("rows")), table, run_id, replace_all=False)
     rejected = int(observed.get["rows"])
@@ -138,14 +135,13 @@ def quarantine_landing(
     return good, rejected
 
 
-def _pending_run(spark: SparkSession, runs_dir: str) -> str | None:
-    for run_id in reversed(list_names(spark, runs_dir)):
-        run_dir = f"{runs_dir}/{run_id}"
-        if path_exists(spark, f"{run_dir}/manifest/_SUCCESS") and not path_exists(
-            spark, f"{run_dir}/done"
-        ):
-            return run_id
-    return None
+def _pending_run(spark: SparkSession, state_dir: str) -> str | None:
+    """The dataset's latest batch run if it did not finish.  Its id is kept in one small file, so a
+    start costs the same however many runs there have been."""
+    latest = load_json(spark, f"{state_dir}/latest_run.json")
+    if latest is None or path_exists(spark, f"{state_dir}/runs/{latest['run_id']}/done"):
+        return None
+    return latest["run_id"]
 
 
 def batch_load(
@@ -171,21 +167,18 @@ def batch_load(
     """
     start = clock()
     runs_dir = f"{state_dir}/runs"
-    run_id = _pending_run(spark, runs_dir)
+    run_id = _pending_run(spark, state_dir)
     resumed = run_id is not None
     if not resumed:
         run_id = f"{start:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        save_json(spark, f"{state_dir}/latest_run.json", {"run_id": run_id})
     run_dir = f"{runs_dir}/{run_id}"
     written = load_json(spark, f"{run_dir}/written") if resumed else None
     listing = written.get("manifest", "manifest") if written else "manifest"
     if written is None:
         if resumed:
             listing = f"manifest-{uuid.uuid4().hex[:12]}"
-        if spec.is_single_file:
-            manifest = single_file_manifest(spark, spec.source_loc, storage_root)
-        else:
-            manifest = landing_manifest(spark, spec.source_loc, spec.file_format, storage_root)
-        manifest.write.parquet(f"{run_dir}/{listing}")
+        dataset_manifest(spark, spec, storage_root).write.parquet(f"{run_dir}/{listing}")
     files = spark.read.parquet(f"{run_dir}/{listing}")
     # the reader needs the paths on Spark's driver anyway; one collect serves every later step
     listed = files.select("name", "file_path", "size_bytes").collect()
@@ -275,12 +268,13 @@ def ingest(
 
     ``storage_root`` prefixes the spec's logical landing and archive locations.  ``state_root``
     holds manifests, checkpoints and move plans (default: under ``spark.checkpoint.dir``).
-    ``max_files`` bounds the files per micro-batch of a discovery load.  With ``evolve_schema``
-    a batch load first adds to the target the columns its files carry and it lacks.  With
+    ``max_files`` bounds the files per micro-batch of a discovery load (1,000 unless given).  With
+    ``evolve_schema`` the target first gets the columns its Parquet files carry and it lacks.  With
     ``quarantine_table`` a batch load of single-line CSV writes lines that do not fit the target
     (wrong field count, or a value that does not type) to that table with the reason, and loads
     only the good lines.  With ``keep_existing`` a streaming full load appends the reloaded rows
-    to the target's rows instead of replacing them.
+    to the target's rows instead of replacing them.  An option that the dataset's path does not
+    have is an error, so that it cannot be ignored.
     """
     start = clock()
     if spec.problems():
@@ -291,8 +285,13 @@ def ingest(
             error.audit_row = rejected
             raise
     state_dir = f"{state_root or default_state_root(spark)}/{spec.dataset_name}"
+    batch = spec.processing_type == "structured_api"
     try:
-        if spec.processing_type == "structured_api":
+        if quarantine_table and not batch:
+            raise ConfigError(f"dataset {spec.dataset_name!r}: only batch loads can quarantine lines")
+        if keep_existing and batch and spec.load_type == "full_load":
+            raise ConfigError(f"dataset {spec.dataset_name!r}: a batch full load replaces existing rows")
+        if batch:
             return batch_load(
                 spark, spec, storage_root=storage_root, state_dir=state_dir,
                 audit_table=audit_table, clock=clock, evolve=evolve_schema,
@@ -300,6 +299,8 @@ def ingest(
             )
         from ingestkit.streaming.file_stream import stream_load
 
+        if evolve_schema:
+            evolve_target(spark, spec, dataset_manifest(spark, spec, storage_root))
         files_per_batch = max_files if spec.processing_type == "auto_loader" else None
         if spec.processing_type == "auto_loader" and files_per_batch is None:
             files_per_batch = 1000

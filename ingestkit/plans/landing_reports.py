@@ -315,9 +315,15 @@ def quarantine_malformed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-sent landing files whose content repeats an earlier file of the same folder."""
     from ingestkit.operators.dedupe import redelivered_files, row_fingerprints, text_fingerprints
+    from ingestkit.storage import new_run_dir
 
     files = data_files(load(spark, tables_dir, "landing_files"), load(spark, tables_dir, "datasets"))
     prints = text_fingerprints(load(spark, tables_dir, "csv_lines")).unionByName(
         row_fingerprints(load(spark, tables_dir, "hub_scans"))
     )
-    return redelivered_files(files.select("file_id", "folder", "path", "modified_at"), prints)
+    # one small row per file; stored, because finding copies reads them several times
+    location = new_run_dir(spark, "file-fingerprints")
+    prints.write.parquet(location)
+    return redelivered_files(
+        files.select("file_id", "folder", "path", "modified_at"), spark.read.parquet(location)
+    )

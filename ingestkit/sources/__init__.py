@@ -6,6 +6,7 @@ from ingestkit.sources.files import (
     infer_parquet_schema,
     read_csv,
     read_csv_text,
+    number_lines,
     read_lines,
     read_parquet,
     read_parquet_merged,
@@ -25,6 +26,7 @@ __all__ = [
     "classify_listing",
     "file_name_of",
     "file_schemas",
+    "number_lines",
     "read_lines",
     "schema_drift",
     "infer_parquet_schema",

@@ -97,44 +97,41 @@ def read_csv(
 
 
 def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Physical lines of text files: ``_source_file``, 1-based ``line_no`` and ``line``.
+    """Physical lines of text files: ``_source_file``, ``line`` and the line's place, which
+    :func:`number_lines` turns into a line number.
 
-    A carriage return before the line end belongs to the terminator.  Line numbers are computed
-    without gathering a file: each split (at most one partition's worth of bytes) numbers its
-    own lines, and a split's offset is the line count of the file's earlier splits, a small
-    per-split aggregate.
+    A carriage return before the line end belongs to the terminator.
     """
-    from pyspark.sql import Window
-
-    schema = T.StructType(
-        [
-            T.StructField(FILE_COLUMN, T.StringType()),
-            T.StructField("line_no", T.LongType()),
-            T.StructField("line", T.StringType()),
-        ]
-    )
     if not paths:
-        return empty_frame(spark, schema)
-    raw = spark.read.text(paths).select(
+        columns = [T.StructField(FILE_COLUMN, T.StringType()), T.StructField("line", T.StringType())]
+        places = [T.StructField(c, T.LongType()) for c in POSITION_COLUMNS]
+        return empty_frame(spark, T.StructType(columns + places))
+    return spark.read.text(paths).select(
         F.col("_metadata.file_path").alias(FILE_COLUMN),
-        F.col("_metadata.file_block_start").alias("_block_start"),
-        F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias(POSITION_COLUMNS[0]),
+        F.monotonically_increasing_id().alias(POSITION_COLUMNS[1]),
     )
-    in_split = Window.partitionBy(FILE_COLUMN, "_block_start")
-    numbered = raw.withColumn("_in_split", F.col("_pos") - F.min("_pos").over(in_split))
-    splits = numbered.groupBy(FILE_COLUMN, "_block_start").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(FILE_COLUMN).orderBy("_block_start").rowsBetween(
+
+
+def number_lines(some: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the 1-based ``line_no`` to ``some`` of the lines that :func:`read_lines` returned.
+
+    A split's first place and its number of lines come from a scan that aggregates to one row per
+    split, so only the lines to number and those small rows are shuffled, never all text.
+    """
+    from pyspark.sql import Window
+
+    split, place = [FILE_COLUMN, POSITION_COLUMNS[0]], POSITION_COLUMNS[1]
+    splits = lines.groupBy(*split).agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(FILE_COLUMN).orderBy(POSITION_COLUMNS[0]).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    # one row per split: small enough to broadcast
-    joined = numbered.join(F.broadcast(offsets.drop("_n")), [FILE_COLUMN, "_block_start"])
-    return joined.select(
-        FILE_COLUMN,
-        (F.col("_offset") + F.col("_in_split") + 1).cast("bigint").alias("line_no"),
-        F.col("line"),
+    offsets = splits.select(
+        *split, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset")
     )
+    numbered = some.join(offsets, split).withColumn("line_no", F.col(place) + F.col("_offset"))
+    return numbered.drop("_offset", *POSITION_COLUMNS)
 
 
 def parquet_read_schema(spark: SparkSession, paths: list[str], target: T.StructType) -> T.StructType:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestkit.spec import DATA_SUFFIXES
+from ingestkit.spec import DATA_SUFFIXES, DatasetSpec
 from ingestkit.storage import join_path, list_entries
 
 
@@ -117,6 +117,13 @@ def single_file_manifest(
     )
 
 
+def dataset_manifest(spark: SparkSession, spec: DatasetSpec, storage_root: str = "") -> DataFrame:
+    """Manifest of a dataset's source location, a folder or one file."""
+    if spec.is_single_file:
+        return single_file_manifest(spark, spec.source_loc, storage_root)
+    return landing_manifest(spark, spec.source_loc, spec.file_format, storage_root)
+
+
 def processed_file_text(files: DataFrame, group: str = "folder") -> DataFrame:
     """The audit's file-name text per group: names sorted by code point, joined by ``', '``.
 

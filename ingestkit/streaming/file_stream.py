@@ -6,11 +6,10 @@ backlog is cut into micro-batches of at most that many files (oldest first); wit
 micro-batch takes everything new.
 
 Each micro-batch is written by ``foreachBatch`` into its own ``_load_id`` partition with a static
-partition overwrite, which makes a replayed micro-batch idempotent.  Per micro-batch the files
-read and the rows written are observed on the write (one pass) and recorded in the dataset's
-state folder; they drive the audit row, the archive and the micro-batch report.  A file with no
-rows (an empty file) contributes nothing a scan can see, so micro-batch file counts leave it out;
-the run archives the empty data files it finds in the folder with the files it read.
+partition overwrite, which makes a replayed micro-batch idempotent.  Per micro-batch the rows
+written are observed on the write (one pass) and recorded in the dataset's state folder.  The files
+of a micro-batch, empty ones included, are those the stream itself noted in its checkpoint.  Both
+drive the audit row, the archive and the micro-batch report.
 
 A full load starts a new checkpoint generation (the old one is kept, never deleted), loads every
 file present, and then detaches every partition of earlier generations.
@@ -21,11 +20,12 @@ The checkpoint lives under the state folder, never inside the landing folder.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,16 +40,15 @@ from ingestkit.operators.writes import (
     write_batch,
 )
 from ingestkit.sources.files import (
-    FILE_COLUMN,
     bind_parquet,
     file_name_of,
     infer_parquet_schema,
     text_schema,
     type_text_columns,
 )
-from ingestkit.sources.manifest import is_data_file, landing_manifest
+from ingestkit.sources.manifest import dataset_manifest, is_data_file
 from ingestkit.spec import DATA_SUFFIXES, DatasetSpec
-from ingestkit.storage import join_path, list_entries, list_names, path_exists, read_text, write_text
+from ingestkit.storage import join_path, list_names, path_exists, read_text, write_text
 from ingestkit.tables import business_schema, count_rows, table_schema
 
 BATCH_RECORD_SCHEMA = T.StructType(
@@ -57,19 +56,25 @@ BATCH_RECORD_SCHEMA = T.StructType(
         T.StructField("generation", T.IntegerType(), False),
         T.StructField("batch_id", T.LongType(), False),
         T.StructField("run_id", T.StringType(), False),
-        T.StructField("files", T.ArrayType(T.StringType()), False),
+        T.StructField("file_entry", T.LongType(), False),
         T.StructField("rows", T.LongType(), False),
         T.StructField("replaced", T.LongType(), True),
     ]
 )
 
 
-def glob_for(file_format: str) -> str:
-    """A Hadoop glob matching the data file names of a format."""
-    exts = [s.lstrip(".") for s in DATA_SUFFIXES[file_format]]
+def glob_for(spec: DatasetSpec) -> str:
+    """A Hadoop glob matching the data file names of a dataset's source location."""
+    if spec.is_single_file:
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", spec.source_loc.rsplit("/", 1)[1])
+    exts = [s.lstrip(".") for s in DATA_SUFFIXES[spec.file_format]]
     return "*.{" + ",".join(exts) + "}" if len(exts) > 1 else "*." + exts[0]
 
 
+def source_folder(spec: DatasetSpec) -> str:
+    return spec.source_loc.rsplit("/", 1)[0] + "/"
+
+
 def generations(spark: SparkSession, state_dir: str) -> list[int]:
     names = list_names(spark, f"{state_dir}/checkpoints")
     return sorted(int(n.split("-")[1]) for n in names if n.startswith("gen-"))
@@ -80,24 +85,23 @@ def stored_schema(spark: SparkSession, state_dir: str) -> T.StructType | None:
     return T.StructType.fromJson(json.loads(text)) if text else None
 
 
-def filled_files(spark: SparkSession, spec: DatasetSpec, folder: str) -> list[str]:
-    """Paths of the data files in a folder that are not empty; an empty file has no footer."""
-    data = is_data_file(F.col("name"), F.col("name"), spec.file_format)
-    listed = list_entries(spark, folder).where(data & ~F.col("is_dir") & (F.col("size_bytes") > 0))
-    return [r["file_path"] for r in listed.select("file_path").orderBy("file_path").collect()]
+def filled_files(spark: SparkSession, spec: DatasetSpec, storage_root: str) -> DataFrame:
+    """Paths of a dataset's landed data files that are not empty; an empty file has no footer."""
+    landed = dataset_manifest(spark, spec, storage_root)
+    return landed.where(F.col("size_bytes") > 0).select("file_path").orderBy("file_path")
 
 
 def infer_and_store_schema(
-    spark: SparkSession, spec: DatasetSpec, folder: str, state_dir: str
+    spark: SparkSession, spec: DatasetSpec, storage_root: str, state_dir: str
 ) -> T.StructType:
     """The schema of a target that has none: inferred once from the landed files and stored
     beside the checkpoint, then reused unchanged by later runs."""
     known = stored_schema(spark, state_dir)
     if known is not None:
         return known
-    paths = filled_files(spark, spec, folder)
+    paths = [r["file_path"] for r in filled_files(spark, spec, storage_root).collect()]
     if not paths:
-        raise ValueError(f"no rows have landed in {folder} to infer a schema from")
+        raise ValueError(f"no rows have landed in {spec.source_loc} to infer a schema from")
     if spec.file_format == "parquet":
         schema = infer_parquet_schema(spark, paths)
     else:
@@ -112,7 +116,7 @@ def _stream_read_schema(business: T.StructType, paths: list[str], spark: SparkSe
     or a timestamp."""
     landed = {}
     if paths and any(isinstance(f.dataType, T.DateType) for f in business.fields):
-        landed = {f.name: f.dataType for f in infer_parquet_schema(spark, paths[-1:]).fields}
+        landed = {f.name: f.dataType for f in infer_parquet_schema(spark, paths).fields}
     fields = []
     for f in business.fields:
         if isinstance(f.dataType, T.DateType):
@@ -123,23 +127,46 @@ def _stream_read_schema(business: T.StructType, paths: list[str], spark: SparkSe
 
 
 def open_stream(
-    spark: SparkSession, spec: DatasetSpec, folder: str, business: T.StructType, max_files: int | None
+    spark: SparkSession, spec: DatasetSpec, storage_root: str, business: T.StructType, max_files: int | None
 ) -> DataFrame:
-    """The landing folder as a stream typed by the target's business columns."""
-    reader = spark.readStream.option("pathGlobFilter", glob_for(spec.file_format))
+    """The source location as a stream typed by the target's business columns."""
+    folder = join_path(storage_root, source_folder(spec))
+    reader = spark.readStream.option("pathGlobFilter", glob_for(spec))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if spec.file_format == "csv":
         raw = reader.schema(text_schema(business)).options(**spec.dialect.reader_options()).csv(folder)
-        raw = raw.withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
-        return type_text_columns(raw, business, (FILE_COLUMN,))
-    paths = filled_files(spark, spec, folder)
+        return type_text_columns(raw, business)
+    newest = filled_files(spark, spec, storage_root).orderBy(F.desc("file_path")).limit(1)
+    paths = [r["file_path"] for r in newest.collect()]
     raw = reader.schema(_stream_read_schema(business, paths, spark)).parquet(folder)
     # a file named like a checkpoint is no data file, here as in a manifest
-    raw = raw.withColumn(FILE_COLUMN, F.col("_metadata.file_path")).where(
-        ~file_name_of(F.col(FILE_COLUMN)).contains("checkpoint")
-    )
-    return bind_parquet(raw, business, (FILE_COLUMN,))
+    raw = raw.where(~file_name_of(F.col("_metadata.file_path")).contains("checkpoint"))
+    return bind_parquet(raw, business)
+
+
+def stream_files(spark: SparkSession, spec: DatasetSpec, checkpoint: str) -> DataFrame:
+    """The data files that a stream has taken, from the file log in its checkpoint: ``file_entry``
+    (the log entry, one or more for a micro-batch) and the columns of a manifest."""
+    location = f"{checkpoint}/sources/0"
+    schema = "path string, batchId bigint"
+    if path_exists(spark, location):
+        log = spark.read.schema(schema).json(location).where(F.col("path").isNotNull())
+    else:
+        log = spark.createDataFrame([], schema)
+    # the log is compacted now and then, which repeats its entries
+    taken = log.select(
+        F.col("batchId").alias("file_entry"), F.lit(source_folder(spec)).alias("folder"),
+        file_name_of(F.col("path")).alias("name"), F.col("path").alias("file_path"),
+    ).distinct()
+    taken = taken.withColumn("path", F.concat("folder", "name"))
+    return taken.where(is_data_file(F.col("name"), F.col("path"), spec.file_format))
+
+
+def last_file_entry(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
+    """The last entry of the stream's file log that a micro-batch covers."""
+    offsets = read_text(spark, f"{checkpoint}/offsets/{batch_id}")
+    return int(json.loads(offsets.splitlines()[-1])["logOffset"])
 
 
 def batch_records(spark: SparkSession, state_dir: str, generation: int | None = None) -> DataFrame:
@@ -175,7 +202,6 @@ def stream_load(
     """
     start = clock()
     now = start
-    folder = join_path(storage_root, spec.source_loc)
     target = spec.target_table
     replaces = spec.load_type == "full_load"
     gens = generations(spark, state_dir)
@@ -187,35 +213,25 @@ def stream_load(
     business = business_schema(table_schema(spark, target))
     if not business.fields:
         # a target created without business columns takes the schema inferred from its files
-        business = infer_and_store_schema(spark, spec, folder, state_dir)
+        business = infer_and_store_schema(spark, spec, storage_root, state_dir)
         evolve_schema(spark, target, business)
-    stream = shape_batch(open_stream(spark, spec, folder, business, max_files), spec, now)
+    stream = shape_batch(open_stream(spark, spec, storage_root, business, max_files), spec, now)
     before = count_rows(spark, target)
-    # only files empty before the stream started count as read; one that lands later may be filling
-    empty = landing_manifest(spark, spec.source_loc, spec.file_format, storage_root).where(
-        F.col("size_bytes") == 0
-    )
     generation_prefix = f"g{generation:06d}-"
 
     def write_micro_batch(batch: DataFrame, batch_id: int) -> None:
-        # rows and files of the micro-batch are observed on the write itself: one pass
+        # the rows of the micro-batch are observed on the write itself: one pass
         observed = Observation(f"rows_{uuid.uuid4().hex}")
-        batch = batch.observe(
-            observed,
-            F.count(F.lit(1)).alias("rows"),
-            F.collect_set(FILE_COLUMN).alias("files"),
-        )
+        batch = batch.observe(observed, F.count(F.lit(1)).alias("rows"))
         load_id = f"g{generation:06d}-b{batch_id:09d}"
         # a replayed micro-batch replaces what its first attempt stored
         replaced = partition_rows(batch.sparkSession, target, load_id)
-        add_lineage_columns(target, batch.drop(FILE_COLUMN))
+        add_lineage_columns(target, batch)
         write_batch(batch, target, load_id, replace_all=False)
-        metrics = observed.get
-        rows = int(metrics["rows"])
-        files = sorted(metrics["files"] or [])
         record = {
             "generation": generation, "batch_id": batch_id, "run_id": run_id,
-            "files": files, "rows": rows, "replaced": replaced,
+            "file_entry": last_file_entry(batch.sparkSession, checkpoint, batch_id),
+            "rows": int(observed.get["rows"]), "replaced": replaced,
         }
         save_json(batch.sparkSession, f"{state_dir}/batches/g{generation:06d}-b{batch_id:09d}.json", record)
 
@@ -234,20 +250,21 @@ def stream_load(
         raise
 
     settled_file = f"{state_dir}/settled-g{generation:06d}.json"
-    settled = (load_json(spark, settled_file) or {"batch_id": -1})["batch_id"]
-    mine = batch_records(spark, state_dir, generation).where(F.col("batch_id") > settled)
+    settled = load_json(spark, settled_file) or {"batch_id": -1, "file_entry": -1}
+    mine = batch_records(spark, state_dir, generation).where(F.col("batch_id") > settled["batch_id"])
     stopped = F.col("run_id") != run_id
     totals = mine.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum(F.when(~stopped, F.col("replaced"))), F.lit(0)).alias("replaced"),
         F.coalesce(F.sum(F.when(stopped, F.col("rows"))), F.lit(0)).alias("earlier"),
-        F.max("batch_id").alias("last"),
+        F.max("batch_id").alias("batch_id"),
+        F.coalesce(F.max("file_entry"), F.lit(-1)).alias("file_entry"),
     ).first()
     source, replaced = totals["rows"], totals["replaced"]
     if not replaces:
         # rows of a stopped run were in the target before this one began
         before -= int(totals["earlier"])
-    if replaces and (keep_existing or mine.count() == 0):
+    if replaces and (keep_existing or totals["batch_id"] is None):
         # a full load that found nothing to read, or keeps what is there, only appends
         replaces = False
     if replaces:
@@ -258,25 +275,17 @@ def stream_load(
         source=int(source), before=before, after=count_rows(spark, target), replaces=replaces,
         replaced=int(replaced),
     )
-    read_files = mine.select(F.explode("files").alias("file_path")).distinct()
-    files = read_files.select(
-        F.lit(spec.source_loc).alias("folder"),
-        file_name_of(F.col("file_path")).alias("name"),
-        "file_path",
-    ).withColumn("path", F.concat(F.col("folder"), F.col("name")))
-    # empty data files carry no rows for a scan to report; they are done with all the same
-    files = files.unionByName(empty.select("folder", "name", "file_path", "path")).dropDuplicates(["path"])
-    # the run's file list is used for the move plan and the audit text: resolve it once
-    listed = files.collect()
-    files = spark.createDataFrame(listed, files.schema)
-    names_text = ", ".join(sorted(r["name"] for r in listed)) or None
+    files = stream_files(spark, spec, checkpoint).where(
+        F.col("file_entry").between(settled["file_entry"] + 1, totals["file_entry"])
+    ).dropDuplicates(["path"])
     row = finish_run(
         spark, spec, files=files, counts=counts, start=start, end=clock(), now=now,
         run_dir=run_dir, audit_table=audit_table, storage_root=storage_root,
-        processed_file=names_text,
     )
-    if totals["last"] is not None and counts.balanced:
-        save_json(spark, settled_file, {"batch_id": totals["last"]})
+    if totals["batch_id"] is not None and counts.balanced:
+        save_json(
+            spark, settled_file, {"batch_id": totals["batch_id"], "file_entry": totals["file_entry"]}
+        )
     save_json(spark, f"{run_dir}/done", {"run_id": run_id})
     return row
 
@@ -294,8 +303,7 @@ def drain_to_parquet(
     """Read a landing folder as a stream typed by ``business`` and drain every unseen file into
     a checkpointed Parquet folder; returns what the folder holds.  Rerunning adds only files that
     landed since."""
-    folder = join_path(storage_root, spec.source_loc)
-    stream = open_stream(spark, spec, folder, business, max_files).drop(FILE_COLUMN)
+    stream = open_stream(spark, spec, storage_root, business, max_files)
     query = (
         stream.writeStream.format("parquet")
         .option("path", output)
@@ -307,19 +315,26 @@ def drain_to_parquet(
     return spark.read.schema(business).parquet(output)
 
 
-def micro_batch_report(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Per micro-batch and running row counts of a dataset's current stream generation."""
+def micro_batch_report(spark: SparkSession, spec: DatasetSpec, state_dir: str) -> DataFrame:
+    """Files and rows per micro-batch of a dataset's current stream generation, with running rows.
+    Empty files count as files."""
     gens = generations(spark, state_dir)
-    records = batch_records(spark, state_dir, gens[-1] if gens else None)
-    from pyspark.sql import Window
-
-    # one record per micro-batch: a single ordered window over them is small
-    w = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return records.select(
-        F.col("batch_id").alias("batch_no"),
-        F.size("files").cast("bigint").alias("files"),
-        F.col("rows").cast("bigint").alias("rows"),
-    ).withColumn("running_rows", F.sum("rows").over(w).cast("bigint"))
+    generation = gens[-1] if gens else 0
+    # one small record per micro-batch, so a window over all of them is small
+    order = Window.orderBy("batch_id")
+    records = batch_records(spark, state_dir, generation).select(
+        "batch_id", "rows", F.sum("rows").over(order).alias("running_rows"),
+        F.sequence(F.lag("file_entry", 1, -1).over(order) + 1, "file_entry").alias("_entries"),
+    )
+    taken = stream_files(spark, spec, f"{state_dir}/checkpoints/gen-{generation:06d}")
+    per_entry = taken.groupBy("file_entry").agg(F.count(F.lit(1)).alias("_files"))
+    return (
+        records.withColumn("file_entry", F.explode("_entries"))
+        .join(per_entry, "file_entry", "left")
+        .groupBy(F.col("batch_id").alias("batch_no"), "rows", "running_rows")
+        .agg(F.coalesce(F.sum("_files"), F.lit(0)).alias("files"))
+        .select("batch_no", "files", "rows", "running_rows")
+    )
 
 
 __all__ = ["micro_batch_report", "stream_load", "batch_records", "infer_and_store_schema"]

@@ -167,7 +167,7 @@ def test_discovery_is_independent_of_batch_size(spark, scratch, max_files):
     assert rerun.source_count == 0
     stamps = read_target(spark, z.table).groupBy("dw_load_dttm").count().collect()
     assert sorted(r["count"] for r in stamps) == [1, 3]
-    report = micro_batch_report(spark, f"{z.state}/ds").orderBy("batch_no").collect()
+    report = micro_batch_report(spark, z.spec, f"{z.state}/ds").orderBy("batch_no").collect()
     assert report[-1].running_rows == 4
     assert sum(r.files for r in report) == 3
     assert z.archived() == ["a.csv", "b.csv", "c.csv"]

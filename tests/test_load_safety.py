@@ -128,7 +128,7 @@ def test_schema_inference_skips_empty_files(spark, scratch):
     z = Landing(spark, scratch, fmt="parquet")
     land_parquet(z, "a.parquet", [1])
     open(z.land("b.parquet", []), "w").close()
-    schema = stream.infer_and_store_schema(spark, z.spec, f"{z.root}/landing/ds", z.state)
+    schema = stream.infer_and_store_schema(spark, z.spec, z.root, z.state)
     assert schema.names == ["id", "v"]
 
 

@@ -25,9 +25,10 @@ def history(spark, rows):
 
 
 def as_set(df, cols):
+    rows = df.select(*cols).collect()
     return sorted(
-        tuple(None if v is None else (v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v) for v in r)
-        for r in df.select(*cols).collect()
+        (tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in r) for r in rows),
+        key=str,
     )
 
 
@@ -77,7 +78,11 @@ def test_scd2_merge_closes_changed_opens_new_and_keeps_equal(spark):
 
 def test_replay_equals_merging_deliveries_one_by_one(spark):
     hist = history(spark, [("a", "EU", "h", "Y", t(1), OPEN_END), ("b", "EU", "h", "Y", t(1), OPEN_END),
-                           ("z", "EU", "gone", "N", t(1), t(2))])
+                           ("z", "EU", "gone", "N", t(1), t(2)),
+                           # two current versions of one key, one of them repeated
+                           ("d", "EU", "d1", "Y", t(1), OPEN_END), ("d", "EU", "d2", "Y", t(2), OPEN_END),
+                           ("d", "EU", "d2", "Y", t(2), OPEN_END), ("e", "EU", "e1", "Y", t(1), OPEN_END),
+                           ("e", "EU", "e2", "Y", t(1), OPEN_END), ("y", None, "nk", "Y", t(1), OPEN_END)])
     deliveries = [
         # (k, r, name, delivery, position, merged_at)
         ("a", "EU", "h", 1, 1, t(10)),
@@ -87,10 +92,14 @@ def test_replay_equals_merging_deliveries_one_by_one(spark):
         ("b", "EU", "b2", 2, 2, t(20)),
         ("c", "US", "c1", 2, 3, t(20)),
         ("x", None, "nk", 2, 4, t(20)),
+        ("d", "EU", "d2", 1, 4, t(10)),
+        ("e", "EU", "e3", 2, 5, t(20)),
         ("a", "EU", "h", 3, 1, t(30)),
+        ("d", "EU", None, 3, 2, t(30)),
+        ("e", "EU", "e3", 3, 3, t(30)),
     ]
     rows = spark.createDataFrame(deliveries, "k string, r string, name string, delivery int, pos int, merged_at timestamp")
-    replayed = replay_history(hist, rows, KEYS, ["name"], ["delivery", "pos"], "merged_at")
+    replayed = replay_history(hist, rows, KEYS, ["name"], ["delivery"], ["pos"], "merged_at")
 
     # brute force: merge the deliveries one after another with the single-step merge
     state = hist
