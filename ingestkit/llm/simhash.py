@@ -26,6 +26,7 @@ SHINGLE_WORDS = 4
 DISTANCE = 4
 SEED = 42
 MAX_GROUP = 20_000  # fingerprints compared in one place; larger groups are compared block by block
+SALTS = 16  # places over which the fingerprints of one group are spread
 ROW_COST = 300  # a shuffled row costs about as much as so many comparisons
 
 
@@ -222,11 +223,14 @@ def near_duplicates(
     prints = stored(docs.select(F.col(key).alias("id"), fingerprint(F.col(text), shingle).alias("value")), "fingerprints")
     first = stored(prints.groupBy("value").agg(F.min("id").alias("id")), "distinct-fingerprints")
     labels = stored(component_labels(near_links(first.select("value"), distance)), "fingerprint-groups")
-    smallest = first.join(labels, first["value"] == labels["node"]).groupBy("label").agg(F.min("id").alias("component_id"))
-    component = (
-        first.join(labels, first["value"] == labels["node"], "left").join(smallest, "label", "left")
-        .select("value", F.coalesce("component_id", "id").alias("component_id"))
+    linked = first.join(labels, first["value"] == labels["node"]).select("label", "value", "id")
+    # one group may hold much of all fingerprints, so its rows meet its smallest key in several places
+    smallest = linked.groupBy("label").agg(F.min("id").alias("component_id")).withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
     )
+    salted = linked.select("label", "value", F.pmod(F.xxhash64("value"), F.lit(SALTS)).cast("int").alias("salt"))
+    moved = salted.join(smallest, ["label", "salt"]).select("value", "component_id")
+    component = first.join(moved, "value", "left").select("value", F.coalesce("component_id", "id").alias("component_id"))
     return prints.join(component, "value").select(F.col("id").alias(key), F.col("value").alias("fingerprint"), "component_id")
 
 
