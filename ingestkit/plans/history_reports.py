@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestkit.functions.columns import timestamp_literal, trim_trailing_spaces
-from ingestkit.operators.sequence import number_rows, with_previous
 from ingestkit.plans.tables import load
 
 KEY = ("account_no", "region_code")
@@ -84,12 +83,10 @@ def point_in_time_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def integrity_problems(history: DataFrame, keys=KEY) -> DataFrame:
     """Keys whose history is broken: not exactly one current version, or consecutive versions
-    (by start) that overlap or leave a gap."""
-    h = history.dropDuplicates()
-    order = ["effective_start_date", "effective_end_date"]
-    numbered = number_rows(h, list(keys), order, F.date_trunc("month", F.col("effective_start_date")))
-    paired = with_previous(numbered, list(keys), ["effective_end_date"]).withColumnRenamed(
-        "prev_effective_end_date", "prev_end"
+    (by start) that overlap or leave a gap.  A key has a handful of versions, so a window holds them."""
+    versions = Window.partitionBy(*keys).orderBy("effective_start_date", "effective_end_date")
+    paired = history.dropDuplicates().select(
+        *keys, "iscurrent", "effective_start_date", F.lag("effective_end_date").over(versions).alias("prev_end")
     )
     per_key = paired.groupBy(*keys).agg(
         F.count(F.when(F.col("iscurrent") == "Y", 1)).alias("current_versions"),

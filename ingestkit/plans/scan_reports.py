@@ -10,13 +10,15 @@ salted otherwise, so a file holding a large share of the rows never lands in one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestkit.functions.columns import utc_date
+from ingestkit.operators.sequence import join_on
 from ingestkit.operators.sizing import join_lookup
 from ingestkit.plans.tables import load
+from ingestkit.storage import new_run_dir
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -122,26 +124,28 @@ def late_scan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- volume by hub and day
 
-def hot_account(scans: DataFrame) -> str | None:
-    """The most frequent shipper account (ties: the smallest); one scalar to Spark's driver."""
-    row = (
-        scans.groupBy("shipper_account")
-        .count()
-        .orderBy(F.desc("count"), F.asc("shipper_account"))
-        .first()
-    )
-    return row["shipper_account"] if row else None
-
-
 def volume_by_hub_day(scans: DataFrame) -> DataFrame:
-    """Scans, distinct parcels and the hot account's share per (hub, UTC day), repeats once."""
+    """Scans, distinct parcels and the hot account's share per (hub, UTC day), repeats once.
+
+    Whole rows are compared once, into counts per hub, day and account.  These are stored, for they
+    tell the hot account (ties: the smallest) as well as the volumes.  Repeats do not change which
+    parcels there are, so parcels are counted from the rows as they came.
+    """
+    day = utc_date(F.col("scanned_at")).alias("day")
+    location = new_run_dir(scans.sparkSession, "scan-counts")
     distinct = scans.drop("file_id").dropDuplicates()
-    hot = hot_account(distinct)
-    return distinct.groupBy("hub_code", utc_date(F.col("scanned_at")).alias("day")).agg(
-        F.count(F.lit(1)).alias("scans"),
-        F.countDistinct("parcel_no").alias("parcels"),
-        (F.count(F.when(F.col("shipper_account") == F.lit(hot), 1)) / F.count(F.lit(1))).alias("hot_share"),
+    distinct.groupBy("hub_code", day, "shipper_account").agg(F.count(F.lit(1)).alias("scans")).write.parquet(location)
+    counts = scans.sparkSession.read.parquet(location)
+    hot = (
+        counts.groupBy("shipper_account").agg(F.sum("scans").alias("scans"))
+        .orderBy(F.desc("scans"), F.asc("shipper_account")).first()
+    )
+    hot_scans = F.sum(F.when(F.col("shipper_account") == F.lit(hot and hot["shipper_account"]), F.col("scans")))
+    volumes = counts.groupBy("hub_code", "day").agg(
+        F.sum("scans").alias("scans"), (F.coalesce(hot_scans, F.lit(0)) / F.sum("scans")).alias("hot_share")
     )
+    parcels = scans.groupBy("hub_code", day).agg(F.countDistinct("parcel_no").alias("parcels"))
+    return join_on(volumes, parcels, ["hub_code", "day"]).select("hub_code", "day", "scans", "parcels", "hot_share")
 
 
 SCAN_VOLUME_BY_HUB_DAY_SQL = """
@@ -191,45 +195,29 @@ def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return null_profile(load(spark, tables_dir, "hub_scans"))
 
 
-def distinct_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def distinct_profile(df: DataFrame, log2_size: int = 14, exact_below: int = 1000) -> DataFrame:
     """Approximate distinct non-null counts per top-level scalar column.
 
-    The table is unpivoted to (column, value-as-text) pairs and one HyperLogLog++ sketch is kept
-    per column (relative error ``rsd``); sketches merge map-side, so only a sketch per column and
-    partition is shuffled.  Columns whose estimate is small are then counted exactly from value
+    One pass keeps a HyperLogLog sketch of ``2 ** log2_size`` registers per column (about 1% error);
+    only sketches are shuffled.  Columns whose estimate is small are then counted exactly from value
     sets, which the small estimate bounds.
     """
     scalar = [
         f.name for f in df.schema.fields
         if not isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))
     ]
-    pairs = df.select(
-        F.inline(
-            F.array(
-                *[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
-                  for c in scalar]
-            )
-        )
-    )
-    # one row per column: the estimates come to Spark's driver, which decides what to count exactly
-    estimates = {
-        r["column_name"]: r["estimate"]
-        for r in pairs.groupBy("column_name")
-        .agg(F.approx_count_distinct("value", rsd).alias("estimate"))
-        .collect()
-    }
-    small = [c for c in scalar if estimates.get(c, 0) < exact_below * 2]
-    exact = {}
+
+    def sketch(name: str) -> Column:
+        value = F.col(f"`{name}`")
+        return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), F.lit(log2_size))
+
+    # one number per column comes to Spark's driver, which decides what to count exactly
+    counts = dict(zip(scalar, df.agg(*[F.hll_sketch_estimate(sketch(c)) for c in scalar]).first(), strict=True))
+    small = [c for c in scalar if counts[c] < exact_below * 2]
     if small:
-        exact = {
-            r["column_name"]: r["exact"]
-            for r in pairs.where(F.col("column_name").isin(small))
-            .groupBy("column_name")
-            .agg(F.size(F.collect_set("value")).alias("exact"))
-            .collect()
-        }
-    values = [(c, int(exact.get(c, estimates.get(c, 0)))) for c in scalar]
-    return df.sparkSession.createDataFrame(values, "column_name string, approx_distinct bigint")
+        exact = df.agg(*[F.size(F.collect_set(f"`{c}`")) for c in small]).first()
+        counts |= dict(zip(small, exact, strict=True))
+    return df.sparkSession.createDataFrame(list(counts.items()), "column_name string, approx_distinct bigint")
 
 
 def column_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
