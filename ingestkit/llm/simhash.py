@@ -230,7 +230,11 @@ def near_duplicates(
     )
     salted = linked.select("label", "value", F.pmod(F.xxhash64("value"), F.lit(SALTS)).cast("int").alias("salt"))
     moved = salted.join(smallest, ["label", "salt"]).select("value", "component_id")
-    component = first.join(moved, "value", "left").select("value", F.coalesce("component_id", "id").alias("component_id"))
+    # stored, so that the last join shuffles both sides and adaptive execution can split a text with many copies
+    component = stored(
+        first.join(moved, "value", "left").select("value", F.coalesce("component_id", "id").alias("component_id")),
+        "fingerprint-components",
+    )
     return prints.join(component, "value").select(F.col("id").alias(key), F.col("value").alias("fingerprint"), "component_id")
 
 
