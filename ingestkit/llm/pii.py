@@ -8,9 +8,10 @@ itself is cut out, so the corpus is asked how much: with ``p`` the share of docu
                = ln(p(entity, word) / (p(entity) p(word))) / -ln p(entity)
 
 is 1 for a word that stands nowhere but near the entity and 0 for one that is independent of it.
-Words above a threshold are removed near the entity, those above a lower one are generalised to
-the kind of word they are.  Only words seen with the entity in several different contexts count,
-so copies of one text prove nothing.
+Words above a threshold are removed, those above a lower one are generalised to the kind of word
+they are.  Both happen wherever the word stands, also in texts that do not write the entity itself.
+Only words seen with the entity in several different contexts count, so copies of one text prove
+nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from bisect import bisect_right
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,7 +98,13 @@ def entity(kind: str, value: str) -> str:
     return f"{kind}:{value.lower() if kind in ('email', 'ip') else NOT_DIGIT.sub('', value)}"
 
 
-def nearby_words(text: str, found: list, start: int, end: int) -> list[tuple[str, int, int]]:
+def in_find(found: list, a: int, b: int) -> bool:
+    """Whether any of the ordered finds overlaps a stretch of text."""
+    before = bisect_right(found, (b,))
+    return any(s < b and a < e for s, _, _, e in found[max(0, before - 4) : before])
+
+
+def nearby_words(text: str, found: list, start: int, end: int) -> list[str]:
     """Whole words within ``CONTEXT_CHARS`` of a find that are not part of any find."""
     lo, hi = max(0, start - CONTEXT_CHARS), min(len(text), end + CONTEXT_CHARS)
     words = []
@@ -105,26 +112,17 @@ def nearby_words(text: str, found: list, start: int, end: int) -> list[tuple[str
         a, b = m.span()
         if (a == lo and a > 0 and text[a - 1].isalpha()) or (b == hi and b < len(text) and text[b].isalpha()):
             continue  # cut by the edge
-        near = found[max(0, bisect_right(found, (b,)) - 4) : bisect_right(found, (b,))]
-        if not any(s < b and a < e for s, _, _, e in near):
-            words.append((m.group().lower(), a, b))
+        if not in_find(found, a, b):
+            words.append(m.group().lower())
     return words
 
 
-CONTEXTS = records(
-    entity=T.StringType(),
-    context=T.LongType(),
-    words=records(word=T.StringType(), start=T.IntegerType(), end=T.IntegerType()),
-)
+CONTEXTS = records(entity=T.StringType(), context=T.LongType(), words=T.ArrayType(T.StringType()))
 CONTEXTS_ARROW = pa.list_(
-    pa.struct(
-        [
-            ("entity", pa.string()),
-            ("context", pa.int64()),
-            ("words", pa.list_(pa.struct([("word", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))),
-        ]
-    )
+    pa.struct([("entity", pa.string()), ("context", pa.int64()), ("words", pa.list_(pa.string()))])
 )
+PLACES = records(word=T.StringType(), start=T.IntegerType(), end=T.IntegerType())
+PLACES_ARROW = pa.list_(pa.struct([("word", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
 @F.arrow_udf(T.StructType([T.StructField("base", FINDS), T.StructField("contexts", CONTEXTS)]))
@@ -139,12 +137,12 @@ def scan(texts: pa.Array) -> pa.Array:
         around = []
         for start, _, kind, end in found:
             words = nearby_words(text, found, start, end)
-            context = xxhash.xxh64_intdigest(" ".join(w for w, _, _ in words).encode()) - 2**63
+            context = xxhash.xxh64_intdigest(" ".join(words).encode()) - 2**63
             around.append(
                 {
                     "entity": entity(kind, text[start:end]),
                     "context": context,
-                    "words": [{"word": w, "start": a, "end": b} for w, a, b in words],
+                    "words": words,
                 }
             )
         contexts.append(around)
@@ -195,7 +193,7 @@ def disclosing_words(
 
     ``mentions`` has a row per (_row, entity, context, words).
     """
-    pairs = mentions.select("_row", "entity", "context", F.explode("words.word").alias("word"))
+    pairs = mentions.select("_row", "entity", "context", F.explode("words").alias("word"))
     seen = (
         pairs.groupBy("entity", "word", "context").agg(F.lit(1).alias("one"))
         .groupBy("entity", "word").agg(F.sum("one").alias("contexts"))
@@ -223,6 +221,31 @@ def disclosing_words(
     )
 
 
+def places_of(text: str, found: str, wanted: HashFilter) -> Column:
+    """Where words that may be in the filtered set stand in a text, outside its finds."""
+    hashes = WordHashes()
+
+    @F.arrow_udf(PLACES)
+    def places(texts: pa.Array, finds: pa.Array) -> pa.Array:
+        out = []
+        for value, base in zip(texts.to_pylist(), finds, strict=True):
+            # few texts hold such a word, so the distinct words are looked up before any place
+            words = list({w.lower() for w in set(WORD.findall(" ".join(set((value or "").split()))))})
+            keep = wanted.may_hold(hashes.of([w.encode() for w in words])) if words else ()
+            held = {w for w, k in zip(words, keep, strict=True) if k}
+            standing = []
+            if held:
+                known = [(f["start"], f["place"], f["kind"], f["end"]) for f in base.as_py()]
+                for m in WORD.finditer(value):
+                    word = m.group().lower()
+                    if word in held and not in_find(known, *m.span()):
+                        standing.append({"word": word, "start": m.start(), "end": m.end()})
+            out.append(standing)
+        return pa.array(out, PLACES_ARROW)
+
+    return places(text, found)
+
+
 def find_personal_data(
     docs: DataFrame,
     text: str = "text",
@@ -232,24 +255,27 @@ def find_personal_data(
     generalise_at: float = 0.85,
     remove_at: float = 0.95,
 ) -> DataFrame:
-    """``keep`` columns, ``base`` (direct identifiers) and ``finds`` (these and revealing words).
+    """``keep`` columns, ``base`` (direct identifiers) and ``finds`` (these and every place of a
+    revealing word).
 
     One row comes back per row of ``docs``, repeated rows and null keys included; a null text has
     no finds.  A kept column named ``base`` or ``finds`` is replaced.
     """
     keep = tuple(c for c in keep if c not in ("base", "finds"))
     scanned = stored(
-        docs.select(F.struct(*keep).alias("kept"), scan(F.col(text)).alias("scan"))
-        .select("kept", "scan.*", F.monotonically_increasing_id().alias("_row")),
+        docs.select(F.struct(*keep).alias("kept"), F.col(text).alias("_text"), scan(F.col(text)).alias("scan"))
+        .select("kept", "_text", "scan.*", F.monotonically_increasing_id().alias("_row")),
         "pii-scan",
     )
     mentions = scanned.select("_row", F.inline("contexts"))
-    words = disclosing_words(docs, mentions, scanned.count(), text, min_contexts, generalise_at, remove_at)
+    words = disclosing_words(scanned, mentions, scanned.count(), "_text", min_contexts, generalise_at, remove_at)
+    # a word that reveals several entities is treated as for the one it reveals most
+    words = stored(words.groupBy("word").agg(F.max("kind").alias("kind")), "pii-words")
+    wanted = hash_filter(words.select(word_hash("word").alias("h")), "h")
     place = F.when(F.col("kind") == "removed", 4).otherwise(5)
     revealed = (
-        mentions.select("_row", "entity", F.inline("words"))
-        .join(words, ["entity", "word"])
-        .groupBy("_row", "start", "end").agg(F.max("kind").alias("kind"))
+        scanned.select("_row", F.inline(places_of("_text", "base", wanted)))
+        .join(words, "word")
         .groupBy("_row").agg(F.collect_list(F.struct("start", place.alias("place"), "kind", "end")).alias("_more"))
     )
     finds = F.array_sort(F.concat("base", F.coalesce("_more", F.array().cast(FINDS))))
