@@ -1,9 +1,10 @@
 """Licence notices in texts, by a positional index of rare licence words.
 
-Notices are known by template.  Of the licence words that a text holds, the rarest (by how many
-texts of the corpus hold them) are looked up in an index from word to template and position.
-Words of one template that stand in the text at the same distances as in the template vote for
-it, and a mandatory phrase of the template must stand in the text as well.  Four short phrases are
+Notices are known by template.  An index leads from each licence word to its templates and its
+positions in them.  Of the words that a text shares with a template, the rarest (by how many texts
+of the corpus hold them) are looked up; each template has its own, so several notices in one text do
+not displace each other.  Words that stand in the text at the same distances as in the template vote
+for it, and a mandatory phrase of the template must stand in the text as well.  Four short phrases are
 reported wherever they stand.  All of it is DataFrame expressions.
 """
 
@@ -118,16 +119,18 @@ def find_licenses(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = (
     spark = docs.sparkSession
     # both lookups hold at most the words of the templates
     postings = F.broadcast(spark.createDataFrame(index_rows(), "word string, label string, place int, label_words int"))
-    rare = scanned.select("row", "proved", F.inline("rare"))
-    texts_with = rare.select("row", "word").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
+    texts_with = scanned.select("row", F.inline("rare")).select("row", "word").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
     rarest = F.slice(F.array_sort(F.collect_set(F.struct("texts", "word"))), 1, TOP_WORDS)
+    placed = (
+        scanned.where(F.size("proved") > 0).select("row", "proved", F.inline("rare")).join(postings, "word")
+        .where(F.array_contains("proved", F.col("label")))
+    )
     chosen = (
-        rare.select("row", "word").distinct().join(F.broadcast(texts_with), "word")
-        .groupBy("row").agg(rarest.alias("top")).select("row", F.inline("top"))
+        placed.select("row", "label", "word").distinct().join(F.broadcast(texts_with), "word")
+        .groupBy("row", "label").agg(rarest.alias("top")).select("row", "label", F.inline("top"))
     )
     votes = (
-        rare.join(chosen.select("row", "word"), ["row", "word"]).join(postings, "word")
-        .where(F.array_contains("proved", F.col("label")))
+        placed.join(chosen.select("row", "label", "word"), ["row", "label", "word"])
         .groupBy("row", "label", "label_words", (F.col("at") - F.col("place")).alias("shift"))
         .agg(F.size(F.collect_set("word")).alias("votes"))
         .select("row", "label", F.least(F.lit(1.0), F.col("votes") / F.least("label_words", F.lit(TOP_WORDS))).alias("share"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from itertools import combinations
 
 import pytest
 
@@ -20,6 +21,15 @@ def plain_phrases(text):
     return len(words), sorted(places)
 
 
+def test_several_notices_in_one_text(spark, make_docs):
+    notices = {label: notice for label, _, notice in licenses.TEMPLATES}
+    groups = [group for n in (1, 2, 3, 4, len(notices)) for group in combinations(sorted(notices), n)]
+    texts = [" Part of this product: ".join(notices[label] for label in group) for group in groups]
+    rows = licenses.find_licenses(make_docs(texts)).collect()
+    assert {r["doc_id"]: tuple(r["templates"]) for r in rows} == dict(enumerate(groups))
+    assert all(r["score"] == 1 for r in rows)
+
+
 def test_license_phrases_and_notices(spark, make_docs):
     rng = random.Random(2)
     pieces = ["GNU", "General", "Public License", "apache", "LICENSE", "cc", "by", "mit", "mit license", ",", "-", "é", "é", "\n", "4.0", "software"]
