@@ -2,12 +2,17 @@
 
 A seed hashes five words out of nine: a fixed mask says which, so a changed word under one of the
 other four positions does not matter.  Between them the two masks hit every stretch of twelve
-words in which at most two were replaced.  Seeds of the texts meet those of the benchmark in an
-equi-join, and around each hit the words themselves are compared.
+words in which at most two were replaced.  Items of fewer than twelve words have masks of their own,
+by length, which hit the item whatever words the rule allows to be replaced.  Seeds of the texts meet
+those of the benchmark in an equi-join, and around each hit the words themselves are compared.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +23,9 @@ from ingestkit.llm.shared import HashFilter, WordHashes, hash_filter, stored, ta
 
 # Positions that each mask looks at.  Any two replaced words in twelve leave one mask a clear hit.
 MASKS = ((0, 4, 5, 7, 8), (0, 2, 3, 5, 8))
-SPAN = 9
 STRETCH = 12  # words compared; an item with fewer is compared whole
 LEAST_EQUAL = 0.8
-BACK = STRETCH - SPAN
+BACK = 3  # most words of a stretch before its seed
 WINDOW = BACK + STRETCH
 
 # Everything in ASCII that is no letter or digit separates words.
@@ -32,12 +36,29 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(SEPARATORS).split()
 
 
-def seeds(words: np.ndarray) -> list[np.ndarray]:
+def masks_for(length: int) -> tuple[tuple[int, ...], ...]:
+    """Masks that hit an item of so many words, whichever words the rule allows to be replaced.
+
+    The words of a short item are dealt to groups, and each mask leaves out as many groups as words
+    may be replaced.  Where none may be, the one mask is the whole item.
+    """
+    if length >= STRETCH:
+        return MASKS
+    replaced = length - math.ceil(LEAST_EQUAL * length)
+    groups = 1 if not replaced else replaced + 2
+    masks = set()
+    for out in combinations(range(groups), replaced):
+        mask = [i for i in range(length) if i % groups not in out]
+        masks.add(tuple(i - mask[0] for i in mask))
+    return tuple(sorted(masks))
+
+
+def seeds(words: np.ndarray, masks: Iterable[tuple[int, ...]]) -> list[np.ndarray]:
     """Per mask, the hash of the seed at each position."""
-    n = len(words) - SPAN + 1
     out = []
-    for k, mask in enumerate(MASKS):
-        value = np.full(n, k + 1, dtype=np.uint64)
+    for mask in masks:
+        n = max(0, len(words) - mask[-1])
+        value = np.full(n, sum(1 << offset for offset in mask), dtype=np.uint64)
         for offset in mask:
             value = (value ^ words[offset : offset + n]) * np.uint64(0x9E3779B97F4A7C15)
             value ^= value >> np.uint64(29)
@@ -56,32 +77,39 @@ SEED = "array<struct<seed:long,at:int,around:binary>>"
 SEED_ARROW = pa.list_(pa.struct([("seed", pa.int64()), ("at", pa.int32()), ("around", pa.binary())]))
 
 
-def seed_rows(text: str | Column, outside: int, wanted: HashFilter | None = None) -> Column:
-    """Seeds of a text with the words around them; with ``wanted``, only those that may match."""
+def seed_rows(
+    text: str | Column, outside: int, wanted: HashFilter | None = None, lengths: Iterable[int] = ()
+) -> Column:
+    """Seeds of a text with the words around them.
+
+    An item has the seeds of its own length.  With ``wanted``, a text has those for items of all the
+    ``lengths`` that may match.
+    """
     hashes = WordHashes()
+    masks = sorted({mask for n in lengths for mask in masks_for(n)})
 
     @F.arrow_udf(SEED)
     def found(texts: pa.Array) -> pa.Array:
-        lengths, all_seeds, all_at, around = [0], [], [], []
+        ends, all_seeds, all_at, around = [0], [], [], []
         for text in texts.to_pylist():
             words = hashes.of(split_words(text))
             n = 0
-            if len(words) >= SPAN:
-                for values in seeds(words):
+            if len(words):
+                for values in seeds(words, masks if wanted else masks_for(len(words))):
                     at = np.flatnonzero(wanted.may_hold(values)) if wanted else np.arange(len(values))
                     if len(at):
                         all_seeds.append(values[at])
                         all_at.append(at)
                         around += [w.tobytes() for w in windows(words, at, outside)]
                         n += len(at)
-            lengths.append(lengths[-1] + n)
+            ends.append(ends[-1] + n)
         values = np.concatenate(all_seeds) if all_seeds else np.zeros(0, np.uint64)
         at = np.concatenate(all_at) if all_at else np.zeros(0, np.int64)
         rows = pa.StructArray.from_arrays(
             [pa.array(values.view(np.int64)), pa.array(at.astype(np.int32)), pa.array(around, pa.binary())],
             fields=list(SEED_ARROW.value_type),
         )
-        return pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), rows)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
 
     return found(text)
 
@@ -120,10 +148,10 @@ def find_leaks(
 
     Columns: ``keys``, ``item_key``, ``first_word`` and ``last_word`` (where in the text the hits
     begin), ``n_hits`` and ``equal_share`` (equal words in the best stretch).  A stretch is twelve
-    words, or the whole item if that is shorter, and at least 80% of it must be equal.  Items of
-    fewer than nine words are too common to prove a leak and match nothing.  Null texts match
-    nothing; texts with equal keys are reported together.  Seeds that many texts share are spread
-    over ``salts`` join keys.
+    words, or the whole item if that is shorter, and at least 80% of it must be equal; an item of one
+    to four words must stand in the text as it is.  Null texts and items without words match nothing;
+    texts with equal keys are reported together.  Seeds that many texts share are spread over
+    ``salts`` join keys.
     """
     items = stored(
         benchmark.select(F.col(item_key).alias("item"), F.least(word_count(F.col(item_text)), F.lit(STRETCH)).alias("stretch"), seed_rows(F.col(item_text), 1).alias("seeds"))
@@ -133,9 +161,10 @@ def find_leaks(
         "benchmark-seeds",
     )
     wanted = hash_filter(items, "seed")
+    lengths = [r["stretch"] for r in items.select("stretch").distinct().collect()]
     salt = F.pmod(F.xxhash64("key", "at"), F.lit(salts)).cast("int")
     hits = (
-        docs.select(F.struct(*keys).alias("key"), seed_rows(F.col(text), 0, wanted).alias("seeds"))
+        docs.select(F.struct(*keys).alias("key"), seed_rows(F.col(text), 0, wanted, lengths).alias("seeds"))
         .select("key", F.inline("seeds"))
         .withColumn("salt", salt)
     )

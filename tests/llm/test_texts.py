@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -142,15 +143,28 @@ def plain_leak(text, item):
     """Whether 80% of some twelve words in a row (or the whole item) agree."""
     a, b = (decontaminate.split_words(t) for t in (text, item))
     n = min(12, len(b))
-    if n < 9:
-        return False
-    return any(
+    return n > 0 and any(
         5 * sum(x == y for x, y in zip(a[i : i + n], b[j : j + n])) >= 4 * n
         for i in range(len(a) - n + 1)
         for j in range(len(b) - n + 1)
     )
 
 
+def test_short_items_are_found_whatever_words_are_replaced(spark, make_docs):
+    items = [[f"item{n}word{i}" for i in range(n)] for n in range(1, 12)]
+    texts, want = [], set()
+    for n, item in enumerate(items, 1):
+        allowed = n // 5
+        for k in range(min(n, allowed + 1) + 1):
+            for places in combinations(range(n), k):
+                if k <= allowed:
+                    want.add((len(texts), n))
+                texts.append(" ".join(["before", *("other" if i in places else w for i, w in enumerate(item)), "after"]))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items, 1)], "item_id long, text string")
+    found = decontaminate.find_leaks(make_docs(texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == want and len(found) == len(want)
+
+
 def test_leaks_with_replaced_words(spark, make_docs):
     rng = random.Random(9)
     items = [prose(rng, n) for n in (30, 14, 12, 40, 5)] + [None, ""]
