@@ -63,6 +63,11 @@ BATCH_RECORD_SCHEMA = T.StructType(
 )
 
 
+# A stream passes over files this much older than the newest it has seen.  Late and moved files keep
+# their old times, so the span is longer than any landing history.
+MAX_FILE_AGE = "36500d"
+
+
 def glob_for(spec: DatasetSpec) -> str:
     """A Hadoop glob matching the data file names of a dataset's source location."""
     if spec.is_single_file:
@@ -131,7 +136,7 @@ def open_stream(
 ) -> DataFrame:
     """The source location as a stream typed by the target's business columns."""
     folder = join_path(storage_root, source_folder(spec))
-    reader = spark.readStream.option("pathGlobFilter", glob_for(spec))
+    reader = spark.readStream.option("pathGlobFilter", glob_for(spec)).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if spec.file_format == "csv":

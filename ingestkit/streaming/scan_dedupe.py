@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ingestkit.streaming.file_stream import MAX_FILE_AGE
+
 
 def one_row_per_scan(
     scans: DataFrame, key: str = "scan_uid", event_time: str = "scanned_at", bound: str = "48 hours"
@@ -43,7 +45,7 @@ def run_scan_dedupe(
 ) -> DataFrame:
     """Append the unseen Parquet files of ``folder`` to ``log`` (Parquet, checkpointed) and return
     the scans in it, one row each."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
+    reader = spark.readStream.schema(schema).options(pathGlobFilter="*.parquet", maxFileAge=MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     query = (

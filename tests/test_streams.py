@@ -97,3 +97,23 @@ def test_scans_do_not_depend_on_how_files_are_batched(spark, scratch):
         out = f"{scratch}/out-{max_files}"
         kept = run_scan_dedupe(spark, f"{scratch}/in", schema, f"{out}/log", f"{out}/checkpoint", max_files=max_files)
         assert sorted(r.note for r in kept.collect()) == want
+
+
+@pytest.mark.parametrize("processing", ["structured_streaming", "auto_loader"])
+def test_a_late_file_with_an_old_time_is_loaded(spark, scratch, processing):
+    z = Landing(spark, scratch, load_type="incremental_load", processing=processing)
+    z.land("new.csv", ["1,a"])
+    z.run(T1)
+    path = z.land("late.csv", ["2,b"])
+    os.utime(path, (1_000_000_000, 1_000_000_000))
+    assert z.run(T2).processed_file == "late.csv" and z.rows() == [(1, "a"), (2, "b")]
+
+
+def test_late_scans_in_an_old_file_are_kept(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for uid, time in (("new", 1_700_000_000), ("late", 1_000_000_000)):
+        path = f"{scratch}/in/{uid}.parquet"
+        pq.write_table(pa.table({"scan_uid": [uid], "scanned_at": pa.array([dt.datetime(2026, 3, 1)], pa.timestamp("us", "UTC"))}), path)
+        os.utime(path, (time, time))
+        kept = run_scan_dedupe(spark, f"{scratch}/in", spark.read.parquet(path).schema, f"{scratch}/log", f"{scratch}/checkpoint")
+    assert sorted(r.scan_uid for r in kept.collect()) == ["late", "new"]
