@@ -56,6 +56,19 @@ def test_word_by_word_ids_equal_whole_text_ids(encoder, text):
     assert encoder.encode(text) == encoder.whole(text)
 
 
+def test_remembered_words_stay_within_their_bytes(monkeypatch):
+    monkeypatch.setattr(token_files, "CHUNK", 20_000)
+    encoder = token_files.Encoder(token_files.default_tokenizer(), limit=300_000)
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("abcdef0123", k=size)) for _ in range(40)) for size in (5, 3000, 20) * 30]
+    most = 0
+    for text, ids in zip(texts, encoder.encode_all(texts), strict=True):
+        assert ids == encoder.whole(text)
+        most = max(most, sum(len(word) + len(known) for word, known in encoder.items()))
+    # the words of one long text come on top of the limit
+    assert most < 300_000 + 40 * 3000 * 5
+
+
 def test_token_files_hold_all_documents_in_order(spark, make_docs):
     from tokenizers import Tokenizer
 
