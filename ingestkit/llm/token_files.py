@@ -33,13 +33,14 @@ LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
 # bytes stand for themselves.
 BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 CHUNK = 1 << 21  # characters whose words are looked up together
+CHUNK_TEXTS = 10_000
 
 
 def chunks(texts: Iterable[str]) -> Iterator[list[str]]:
     """Texts in lists of about two million characters; a longer text comes alone."""
     held, size = [], 0
     for text in texts:
-        if held and size + len(text) > CHUNK:
+        if held and (size + len(text) > CHUNK or len(held) == CHUNK_TEXTS):
             yield held
             held, size = [], 0
         held.append(text)
@@ -106,13 +107,17 @@ class Encoder(dict):
         ids = array("I", [token.id for token in self.model.tokenize(plain if feed else "\u0120" + plain)]).tobytes()
         return self._keep(word, self.line_feed + ids if feed else ids)
 
+    def trim(self) -> None:
+        """Forget all words once they fill the limit."""
+        if self.size > self.limit:
+            self.clear()
+            self.size = 0
+
     def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Ids of each text.  The texts' different words are looked up once, and their ids put
         together in one step."""
         for some in chunks(texts):
-            if self.size > self.limit:
-                self.clear()
-                self.size = 0
+            self.trim()
             # a line feed stands in for the space that the first word lacks; its id is left out again
             words, codes, ends = words_of(["\n" + text for text in some])
             known = [self[word] for word in words]
