@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 @dataclass(frozen=True)
 class Reconciliation:
     """Counts of one run.  ``rejected`` source records went to a quarantine table instead;
-    ``replaced`` rows were already in the partitions this run rewrote (a replayed write)."""
+    ``replaced`` rows were already in the partitions this run rewrote (a replayed write).  A run is
+    not ``complete`` if its rows were taken out again, whatever the table's count then is."""
 
     source: int
     before: int
@@ -27,6 +28,7 @@ class Reconciliation:
     replaces: bool
     rejected: int = 0
     replaced: int = 0
+    complete: bool = True
 
     @property
     def processed(self) -> int:
@@ -38,6 +40,8 @@ class Reconciliation:
 
     @property
     def balanced(self) -> bool:
+        if not self.complete:
+            return False
         loaded = self.source - self.rejected
         if self.replaces:
             return self.after == loaded

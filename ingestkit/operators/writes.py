@@ -9,8 +9,9 @@ Every write goes through :func:`write_batch`:
 * a full load writes its new partition first and only then detaches the older ones, so a write
   that fails leaves the target's rows as they were.
 
-Targets without the load-id partition get plain ``insertInto`` appends and overwrites, which are
-at-least-once.
+Unpartitioned Parquet and ORC tables without load ids, such as those made by other tools, are written
+exactly once too (``plain_tables``).  Other tables get ``insertInto`` appends and overwrites, which are
+at-least-once unless their format is transactional.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestkit.functions.columns import LINEAGE_COLUMNS
+from ingestkit.operators import plain_tables
 from ingestkit.tables import LOAD_ID, data_schema, quote_name
 
 
@@ -60,21 +62,24 @@ def add_lineage_columns(table: str, batch: DataFrame) -> list[str]:
 
 
 def load_partitions(spark: SparkSession, table: str) -> list[str]:
-    """Load ids currently attached to a load-partitioned table."""
+    """Load ids of the rows in a table.  In a plain table, rows that no load wrote have an empty id."""
+    if plain := plain_tables.plain_table(spark, table):
+        return sorted(plain_tables.loads_in(spark, plain))
     rows = spark.sql(f"SHOW PARTITIONS {quote_name(table)}").collect()
     prefix = LOAD_ID + "="
     return [r[0][len(prefix):] for r in rows if r[0].startswith(prefix)]
 
 
 def partition_rows(spark: SparkSession, table: str, load_id: str) -> int:
-    """Rows already stored under one load id (0 for a table without load partitions).
+    """Rows already stored under one load id (0 for a table that keeps no load ids).
 
     The filter prunes to one partition and Parquet answers the count from footers.
     """
     spark.catalog.refreshTable(table)
     df = spark.table(table)
     if LOAD_ID not in df.columns:
-        return 0
+        plain = plain_tables.plain_table(spark, table)
+        return plain_tables.load_rows(spark, plain, load_id) if plain else 0
     # a catalog lookup first: almost always the partition does not exist yet
     exists = spark.sql(
         f"SHOW PARTITIONS {quote_name(table)} PARTITION (`{LOAD_ID}` = '{load_id}')"
@@ -85,7 +90,11 @@ def partition_rows(spark: SparkSession, table: str, load_id: str) -> int:
 
 
 def detach_partitions(spark: SparkSession, table: str, keep: set[str]) -> list[str]:
-    """Detach every load partition not in ``keep``; readers stop seeing those rows at once."""
+    """Detach the rows of every load not in ``keep``; readers stop seeing them at once."""
+    if plain := plain_tables.plain_table(spark, table):
+        gone = plain_tables.loads_in(spark, plain) - keep
+        plain_tables.keep_loads(spark, plain, keep)
+        return sorted(gone)
     gone = [p for p in load_partitions(spark, table) if p not in keep]
     if gone:
         specs = ", ".join(f"PARTITION (`{LOAD_ID}` = '{p}')" for p in gone)
@@ -105,7 +114,13 @@ def write_batch(df: DataFrame, table: str, load_id: str, *, replace_all: bool) -
     partitioned = LOAD_ID in [f.name for f in target.fields]
     aligned = align_to(df, data_schema(target))
     if not partitioned:
-        aligned.write.insertInto(table, overwrite=replace_all)
+        plain = plain_tables.plain_table(spark, table)
+        if not plain:
+            aligned.write.insertInto(table, overwrite=replace_all)
+        elif replace_all:
+            plain_tables.replace_rows(aligned, plain)
+        else:
+            plain_tables.append_once(aligned, plain, load_id)
         return
     view = f"ingest_batch_{uuid.uuid4().hex}"
     aligned.createOrReplaceTempView(view)

@@ -29,6 +29,7 @@ from ingestkit.operators.loads import (
     shape_batch,
     utc_now,
 )
+from ingestkit.operators.plain_tables import plain_table, point_to
 from ingestkit.operators.writes import (
     add_lineage_columns,
     detach_partitions,
@@ -162,8 +163,8 @@ def batch_load(
     the folder is listed again, so files replaced, removed or landed since are treated as they are
     now, and the partition is rewritten.
 
-    The rows of a run are counted in its own partition.  If they are not those of the source, that
-    partition is detached again and a full load leaves the earlier rows in place.
+    The rows of a run are counted by themselves.  If they are not those of the source, they are taken
+    out again and a full load leaves the earlier rows in place.
     """
     start = clock()
     runs_dir = f"{state_dir}/runs"
@@ -192,7 +193,7 @@ def batch_load(
         counts = Reconciliation(
             source=written["source"], before=written["before"], after=count_rows(spark, target),
             replaces=replaces, rejected=written.get("rejected", 0),
-            replaced=written.get("replaced", 0),
+            replaced=written.get("replaced", 0), complete=written.get("complete", True),
         )
     else:
         now = start
@@ -211,6 +212,8 @@ def batch_load(
             batch = shape_batch(good, spec, now)
             add_lineage_columns(target, batch)
             own_partition = has_load_partition(spark, target)
+            plain = plain_table(spark, target)
+            complete = True
             # rows an interrupted attempt of this run already stored are replaced, not added
             replaced = partition_rows(spark, target, run_id)
             observed = Observation(f"source_{uuid.uuid4().hex}")
@@ -226,21 +229,24 @@ def batch_load(
                 )
                 raise
             source = int(observed.get["rows"]) + rejected
-            if own_partition:
+            if plain and replaces:
+                complete = count_rows(spark, target) == source - rejected
+                if not complete:
+                    point_to(spark, target, plain.location)
+            elif own_partition or plain:
                 complete = partition_rows(spark, target, run_id) == source - rejected
-                earlier = {p for p in load_partitions(spark, target) if p != run_id}
                 if not complete:
-                    detach_partitions(spark, target, keep=earlier)
+                    detach_partitions(spark, target, keep=set(load_partitions(spark, target)) - {run_id})
                 elif replaces:
                     detach_partitions(spark, target, keep={run_id})
             save_json(
                 spark, f"{run_dir}/written",
                 {"run_id": run_id, "now": now.isoformat(), "source": source, "before": before,
-                 "rejected": rejected, "replaced": replaced, "manifest": listing},
+                 "rejected": rejected, "replaced": replaced, "manifest": listing, "complete": complete},
             )
             counts = Reconciliation(
                 source=source, before=before, after=count_rows(spark, target), replaces=replaces,
-                rejected=rejected, replaced=replaced,
+                rejected=rejected, replaced=replaced, complete=complete,
             )
     row = finish_run(
         spark, spec, files=files, counts=counts, start=start, end=clock(), now=now,
