@@ -136,7 +136,7 @@ def quarantine_landing(
     return good, rejected
 
 
-def _pending_run(spark: SparkSession, state_dir: str) -> str | None:
+def pending_run(spark: SparkSession, state_dir: str) -> str | None:
     """The dataset's latest batch run if it did not finish.  Its id is kept in one small file, so a
     start costs the same however many runs there have been."""
     latest = load_json(spark, f"{state_dir}/latest_run.json")
@@ -168,7 +168,7 @@ def batch_load(
     """
     start = clock()
     runs_dir = f"{state_dir}/runs"
-    run_id = _pending_run(spark, state_dir)
+    run_id = pending_run(spark, state_dir)
     resumed = run_id is not None
     if not resumed:
         run_id = f"{start:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"

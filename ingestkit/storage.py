@@ -13,6 +13,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ingestkit.taskfs import task_filesystem
+
 LISTING_SCHEMA = T.StructType(
     [
         T.StructField("name", T.StringType(), False),
@@ -89,6 +91,27 @@ def list_entries(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
+def list_folders(folders: DataFrame) -> DataFrame:
+    """Files in many folders, listed by tasks: ``file_path`` (the folder as given, then the name) and
+    ``size_bytes``.  ``folders`` has one column; missing folders list nothing."""
+
+    def entries(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+
+        for batch in batches:
+            for folder in batch.column(0).to_pylist():
+                files, inner = task_filesystem(folder)
+                found = files.get_file_info(pafs.FileSelector(inner, allow_not_found=True))
+                found = [f for f in found if f.type == pafs.FileType.File]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([f"{folder}/{f.base_name}" for f in found], pa.string()), pa.array([f.size for f in found], pa.int64())],
+                    names=["file_path", "size_bytes"],
+                )
+
+    return folders.mapInArrow(entries, "file_path string, size_bytes long")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
