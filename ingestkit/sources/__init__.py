@@ -5,7 +5,7 @@ from ingestkit.sources.files import (
     file_name_of,
     infer_parquet_schema,
     read_csv,
-    read_csv_text,
+    csv_records,
     number_lines,
     read_lines,
     read_parquet,
@@ -35,7 +35,7 @@ __all__ = [
     "non_data_kind",
     "processed_file_text",
     "read_csv",
-    "read_csv_text",
+    "csv_records",
     "read_parquet",
     "read_parquet_merged",
     "read_target",

@@ -15,7 +15,7 @@ date afterwards, because a Parquet timestamp cannot be read under a DATE schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,14 +51,22 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def read_csv_text(
-    spark: SparkSession, paths: list[str], columns: list[str], dialect: CsvDialect
-) -> DataFrame:
-    """CSV records as text columns, one per name in ``columns``, bound by position."""
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    if not paths:
-        return empty_frame(spark, schema)
-    return spark.read.schema(schema).options(**dialect.reader_options()).csv(paths)
+def csv_records(reader, paths, schema: T.StructType, dialect: CsvDialect, keep: dict[str, Column] | None = None) -> DataFrame:
+    """CSV records as text columns named as in ``schema``, bound by position, with the ``keep`` columns
+    of the scan.  ``reader`` is ``spark.read`` or ``spark.readStream``.
+
+    Where a record is a line, every line gives a row: files are read as text and their lines parsed,
+    because a CSV scan leaves out blank lines.  Records over several lines, and files with a header,
+    need the CSV scan.
+    """
+    keep = keep or {}
+    options = dialect.reader_options()
+    if dialect.multiline or dialect.header:
+        return reader.schema(text_schema(schema)).options(**options).csv(paths).withColumns(keep)
+    ddl = ", ".join(f"`{f.name}` STRING" for f in schema.fields)
+    names = ("sep", "quote", "escape", "mode", "ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace")
+    parsed = F.from_csv("value", ddl, {name: options[name] for name in names}).alias("_record")
+    return reader.text(paths).select(parsed, *[c.alias(name) for name, c in keep.items()]).select("_record.*", *keep)
 
 
 def read_csv(
@@ -72,7 +80,7 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files typed by ``schema``'s columns, bound by position.
 
-    One row per record; unparseable, empty or missing fields are null and surplus fields are
+    One row per record, blank lines included; unparseable, empty or missing fields are null and surplus fields are
     dropped.  With ``with_file`` the physical file path is kept in ``_source_file``.  With
     ``with_position`` each record also gets its place in the file: ``_block_start`` (offset of the
     split it was read from) and ``_record_pos`` (increasing along the split), which together order
@@ -86,13 +94,8 @@ def read_csv(
         for k in keep:
             out = out.withColumn(k, F.lit(None).cast("string" if k == FILE_COLUMN else "bigint"))
         return out
-    raw = spark.read.schema(text_schema(schema)).options(**dialect.reader_options()).csv(paths)
-    if keep:
-        raw = raw.withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
-    if with_position:
-        raw = raw.withColumn("_block_start", F.col("_metadata.file_block_start")).withColumn(
-            "_record_pos", F.monotonically_increasing_id()
-        )
+    places = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    raw = csv_records(spark.read, paths, schema, dialect, dict(zip(keep, places, strict=False)))
     return type_text_columns(raw, schema, keep)
 
 

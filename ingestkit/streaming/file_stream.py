@@ -43,7 +43,7 @@ from ingestkit.sources.files import (
     bind_parquet,
     file_name_of,
     infer_parquet_schema,
-    text_schema,
+    csv_records,
     type_text_columns,
 )
 from ingestkit.sources.manifest import dataset_manifest, is_data_file
@@ -140,8 +140,7 @@ def open_stream(
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if spec.file_format == "csv":
-        raw = reader.schema(text_schema(business)).options(**spec.dialect.reader_options()).csv(folder)
-        return type_text_columns(raw, business)
+        return type_text_columns(csv_records(reader, folder, business, spec.dialect), business)
     newest = filled_files(spark, spec, storage_root).orderBy(F.desc("file_path")).limit(1)
     paths = [r["file_path"] for r in newest.collect()]
     raw = reader.schema(_stream_read_schema(business, paths, spark)).parquet(folder)

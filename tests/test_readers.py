@@ -31,6 +31,15 @@ def test_malformed_lines_keep_every_record(spark, scratch):
     assert sorted(map(tuple, rows), key=str) == sorted([(1, "a"), (None, "b"), (3, None), (4, "d")], key=str)
 
 
+def test_blank_lines_are_records_too(spark, scratch):
+    text = '\n1,a\n\n  \n"2","b, \\"c\\""\n,\n'
+    path = write(f"{scratch}/b/a.csv", text)
+    want = [(None, None)] * 4 + [(1, "a"), (2, 'b, "c"')]
+    assert sorted(map(tuple, read_csv(spark, [path], IV, CsvDialect()).collect()), key=str) == sorted(want, key=str)
+    placed = read_csv(spark, [path], IV, CsvDialect(), with_position=True).orderBy("_block_start", "_record_pos")
+    assert [r["id"] for r in placed.collect()] == [None, 1, None, None, 2, None]
+
+
 def test_dialect_header_pipe_doubled_quotes_multiline(spark, scratch):
     text = (
         "﻿id|v\n"
