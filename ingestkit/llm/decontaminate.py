@@ -91,8 +91,8 @@ def seed_rows(
     @F.arrow_udf(SEED)
     def found(texts: pa.Array) -> pa.Array:
         ends, all_seeds, all_at, around = [0], [], [], []
-        for text in texts.to_pylist():
-            words = hashes.of(split_words(text))
+        for text in texts:
+            words = hashes.of(split_words(text.as_py()))
             n = 0
             if len(words):
                 for values in seeds(words, masks if wanted else masks_for(len(words))):

@@ -87,19 +87,25 @@ def hash_filter(hashes: DataFrame, column: str) -> HashFilter:
     return HashFilter(words["slot"].to_numpy(np.int64), words["word"].to_numpy(np.int64).view(np.uint64))
 
 
+LONG_WORD = 40
+
+
 class WordHashes(dict):
-    """64-bit hashes of words, remembered; forgets all once it holds ``limit`` words."""
+    """64-bit hashes of words, remembered; forgets all once it holds ``limit`` words.  Long words, which
+    seldom come again, are not kept, so the memory is bounded too."""
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 250_000):
         super().__init__()
         self.limit = limit
 
     def __missing__(self, word: bytes) -> int:
         import xxhash
 
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
+        value = xxhash.xxh64_intdigest(word)
+        if len(word) <= LONG_WORD:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = value
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:

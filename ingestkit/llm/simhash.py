@@ -55,7 +55,7 @@ def fingerprint(text: str | Column, shingle: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        values = np.array([fingerprint_of(t, shingle) for t in texts.to_pylist()], dtype=np.uint64)
+        values = np.array([fingerprint_of(t.as_py(), shingle) for t in texts], dtype=np.uint64)
         return pa.array(values.view(np.int64), pa.int64())
 
     return simhash(text)
@@ -246,13 +246,12 @@ def keep_one_per_group(docs: DataFrame, text: str = "text", key: str = "doc_id",
     identity = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"))
     groups = near_duplicates(docs.select(text, identity.alias("row")), text, "row", **options)
     dropped = stored(
-        groups.where("row != component_id").select("row.*").distinct()
-        .select(F.col("key").alias("dropped_key"), F.col("text_hash").alias("dropped_hash")),
+        groups.where("row != component_id").select("row.*").distinct().select("key", "text_hash"),
         "dropped-rows",
     )
-    kept = docs.join(
-        dropped, (F.xxhash64(text) == F.col("dropped_hash")) & F.col(key).eqNullSafe(F.col("dropped_key")), "left_anti"
-    )
+    same_text = F.xxhash64(F.col(f"docs.`{text}`")) == F.col("dropped.text_hash")
+    same_key = F.col(f"docs.`{key}`").eqNullSafe(F.col("dropped.key"))
+    kept = docs.alias("docs").join(dropped.alias("dropped"), same_text & same_key, "left_anti")
     copies = groups.where("row = component_id").groupBy("row").count().where("count > 1").limit(1).count()
     return kept.dropDuplicates([key, text]) if copies else kept
 

@@ -94,6 +94,7 @@ def test_one_of_a_group_stays_with_null_and_repeated_keys(spark):
     rng = random.Random(8)
     a, b, c = (prose(rng, 100) for _ in range(3))
     docs = spark.createDataFrame([(None, a), (None, a), (None, b), (3, c), (3, c), (1, b), (None, None)], "doc_id long, text string")
+    docs = docs.selectExpr("*", "1 AS text_hash", "2 AS dropped", "3 AS dropped_key")  # names that the search uses itself
     kept = simhash.keep_one_per_group(docs).collect()
     assert sorted(((r[0], r[1]) for r in kept), key=str) == sorted([(None, a), (3, c), (1, b), (None, None)], key=str)
     assert simhash.keep_one_per_group(docs.limit(0)).count() == 0
