@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ingestkit.llm.shared import records, table
+from ingestkit.llm.shared import records, stored, table
 
 SAMPLE = 20_000  # labelled documents that the weights are fitted to
 CANDIDATES = 20_000  # word parts looked at: the most frequent of toxic documents
@@ -192,11 +192,16 @@ def judge(text: str | Column, model: ToxicityModel) -> Column:
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score all documents with a model that has not seen the labels of a third of them."""
+    """Score all documents with a model that has not seen the labels of a third of them.
+
+    It learns from at most ``SAMPLE`` of the other labels, so that their list can go to every task and
+    only these texts are stored.
+    """
     docs = table(spark, tables_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
-    labels = table(spark, tables_dir, "labels").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = learn(docs.where(~held_out).join(labels, "doc_id"))
+    labels = table(spark, tables_dir, "labels").where("toxic is not null").where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    model = learn(stored(docs.join(F.broadcast(sample), "doc_id").select("text", "toxic"), "labelled-texts"))
     return docs.select("doc_id", held_out.alias("held_out"), judge("text", model).alias("found")).select(
         "doc_id",
         "held_out",
