@@ -323,14 +323,21 @@ def document_scores(index: DataFrame, pairs: DataFrame) -> DataFrame:
     """The documents of an index with ``n_best``, their links that are the best of their ``b``, and
     ``count_sum``, the corpus counts of all their links added up."""
     docs = index.where("planes is null").select("block", "place", "key", *COUNTS, "groups_sha256")
-    scored = index.where("planes is not null").join(pairs, ["a", "b"]).select(F.col("block").alias("home"), "planes", pairs["n_links"].alias("score"), "best")
+    postings = index.where("planes is not null").select(F.col("block").alias("home"), "a", "b", "planes")
+    # scores travel to the blocks by themselves, so that the bitmaps are shuffled once
+    scores = postings.select("home", "a", "b").join(pairs.select("a", "b", "n_links", "best"), ["a", "b"])
+    scored = postings.unionByName(scores, allowMissingColumns=True)
 
     def give_back(docs: pa.Table, postings: pa.Table) -> pa.Table:
         places = docs.column("place").to_numpy()
         size = int(places.max()) + 1 if len(places) else 0
         best, total = np.zeros(size, np.int64), np.zeros(size, np.int64)
-        for planes, score, is_best in zip(*(postings.column(c).to_pylist() for c in ("planes", "score", "best")), strict=True):
-            for k, plane in enumerate(planes):
+        a, b, planes, links, is_best = (postings.column(c).to_pylist() for c in ("a", "b", "planes", "n_links", "best"))
+        pairs = list(zip(a, b, strict=True))
+        scores = {pair: (n, top) for pair, n, top in zip(pairs, links, is_best, strict=True) if n is not None}
+        for pair, some in zip(pairs, planes, strict=True):
+            score, is_best = scores[pair]
+            for k, plane in enumerate(some or ()):
                 held = unpack(plane)  # each document once, so adding in place is safe
                 total[held] += score << k
                 if is_best:
