@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from ingestkit.llm.shared import records, stored, table
 
-SAMPLE = 20_000  # labelled documents that the weights are fitted to
+SAMPLE = 10_000  # labelled documents that the weights are fitted to
 CANDIDATES = 20_000  # word parts looked at: the most frequent of toxic documents
 FEATURES = 2_000  # word parts that get a weight
 LEAST_G2 = 10.8  # how clearly a part must differ between the labels (one in a thousand by chance)
