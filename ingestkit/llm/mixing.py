@@ -17,7 +17,7 @@ from ingestkit.llm.shared import stored, table
 SOURCE_WEIGHTS = (5, 2, 1)  # of the sources in code point order, repeating
 BUDGET = 1.5  # of the words of all sources
 MAX_EPOCHS = 2
-BUCKETS = 4096
+BUCKETS = 512
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
@@ -32,15 +32,19 @@ def quality_weight(text: Column, size: Column) -> Column:
     return F.when(size > 0, F.try_divide(size, size + 10 * symbols)).otherwise(1.0)
 
 
-def order_key(key: Column, weight: Column, seed: int) -> Column:
-    """Exponential key of a document, the same on every run."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) + 0.5) / F.lit(2.0**53)
+def order_key(key: Column, text: Column, weight: Column, seed: int) -> Column:
+    """Exponential key of a document, the same on every run.  Only true copies have equal ones."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(key, text, F.lit(seed)), 12) + 0.5) / F.lit(2.0**52)
     return -F.log(uniform) / weight
 
 
 def bucket_of(order: Column) -> Column:
-    """Buckets in key order that hold about equally many documents."""
-    return F.floor((1 - F.exp(-order)) * BUCKETS).cast("int")
+    """Buckets in key order, ``BUCKETS`` for each factor of e.
+
+    A quality weight only shifts the logarithm of an exponential key, whose density is 1/e at most.
+    So whatever the weights are, a bucket holds under 1/1000 of a source's different documents.
+    """
+    return F.floor(F.log(order) * BUCKETS).cast("int")
 
 
 def source_targets(sizes: DataFrame, weights=SOURCE_WEIGHTS, budget=BUDGET, max_epochs=MAX_EPOCHS) -> DataFrame:
@@ -81,7 +85,7 @@ def plan_mix(sized: DataFrame, max_epochs: int = MAX_EPOCHS, **shares) -> DataFr
     ends = (
         buckets.withColumn("upto", F.sum("size").over(running)).alias("b")
         .join(targets.alias("t"), F.col("b.source").eqNullSafe(F.col("t.source")))
-        .where(F.col("b.upto") > F.col("t.rest"))
+        .where((F.col("t.rest") > 0) & (F.col("b.upto") > F.col("t.rest")))
         .groupBy("t.source").agg(F.min(F.struct("b.bucket", (F.col("t.rest") - F.col("b.upto") + F.col("b.size")).alias("room"))).alias("end"))
         .select(F.col("source").alias("end_source"), "end.*")
     )
@@ -105,14 +109,18 @@ def plan_mix(sized: DataFrame, max_epochs: int = MAX_EPOCHS, **shares) -> DataFr
 def copies_taken(order: Column) -> Column:
     """How often the plan's row for a document's source takes the document."""
     bucket = bucket_of(order)
-    # without a cut the rest of the target holds every document left
+    # without a cut whole epochs make up the target
     inside = (bucket < F.col("cut_bucket")) | ((bucket == F.col("cut_bucket")) & (order <= F.col("cut_order")))
     return F.col("epochs") + F.when(inside, 1).otherwise(0)
 
 
-def _sized(docs: DataFrame, text: str, key: str, source: str, seed: int) -> DataFrame:
-    size = docs.select(F.col(key).alias("id"), F.col(source).alias("source"), F.col(text).alias("text"), word_total(F.col(text)).alias("size"))
-    return size.select("id", "source", "size", order_key(F.col("id"), quality_weight(F.col("text"), F.col("size")), seed).alias("order"))
+def measured(docs: DataFrame, keep: Column, text: str, key: str, source: str, seed: int) -> DataFrame:
+    """``kept``, source, size and order of every document, stored: each text is measured once."""
+    sized = docs.select(
+        keep.alias("kept"), F.col(key).alias("id"), F.col(source).alias("source"), F.col(text).alias("text"), word_total(F.col(text)).alias("size")
+    )
+    order = order_key(F.col("id"), F.col("text"), quality_weight(F.col("text"), F.col("size")), seed)
+    return stored(sized.select("kept", "source", "size", order.alias("order")), "mix-sizes")
 
 
 def mix_amounts(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str = "source", seed: int = 11, **shares) -> DataFrame:
@@ -121,25 +129,23 @@ def mix_amounts(docs: DataFrame, text: str = "text", key: str = "doc_id", source
     Null texts have size 0.  A null source is a source, the last in order.  Rows with equal keys and
     texts are taken equally often.
     """
-    sized = stored(_sized(docs, text, key, source, seed), "mix-sizes")
+    sized = measured(docs, F.col(key), text, key, source, seed)
     plan = plan_mix(sized, **shares)
     return sized.join(plan, F.col("source").eqNullSafe(F.col("plan_source")), "left").select(
-        F.col("id").alias(key), "size", "source_size", "target", (F.col("size") * copies_taken(F.col("order"))).alias("taken")
+        F.col("kept").alias(key), "size", "source_size", "target", (F.col("size") * copies_taken(F.col("order"))).alias("taken")
     )
 
 
 def mix(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str = "source", seed: int = 11, **shares) -> DataFrame:
     """The mixed corpus: rows of ``docs``, each as often as the mix takes it."""
-    plan = plan_mix(stored(_sized(docs, text, key, source, seed), "mix-sizes"), **shares)
-    size = word_total(F.col(text))
-    order = order_key(F.col(key), quality_weight(F.col(text), size), seed)
-    named = docs.select(F.struct(*docs.columns).alias("doc"), F.col(source).alias("mix_source"), order.alias("order"))
+    sized = measured(docs, F.struct(*docs.columns), text, key, source, seed)
+    plan = plan_mix(sized.drop("kept"), **shares)
     return (
-        named.join(plan, F.col("mix_source").eqNullSafe(F.col("plan_source")))
-        .select("doc", copies_taken(F.col("order")).alias("copies"))
+        sized.join(plan, F.col("source").eqNullSafe(F.col("plan_source")))
+        .select("kept", copies_taken(F.col("order")).alias("copies"))
         .where("copies > 0")
-        .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select("doc.*")
+        .select("kept", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .select("kept.*")
     )
 
 

@@ -8,6 +8,7 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ingestkit.llm import licenses, mixing, urls
 
@@ -119,6 +120,21 @@ def test_mix_meets_its_targets(spark, make_docs, names):
     assert sorted(map(tuple, mixing.mix_amounts(docs.repartition(7)).collect())) == sorted(map(tuple, rows))
 
 
+def test_mix_without_keys_and_with_many_symbols(spark, make_docs):
+    rng = random.Random(3)
+    texts = [" ".join(f"{rng.getrandbits(20)}#" for _ in range(rng.randint(5, 15))) for _ in range(4000)] + [""] * 3
+    docs = make_docs(texts, ["a"]).withColumn("doc_id", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id")))
+    words = sum(len(t.split()) for t in texts)
+    taken = mixing.mix_amounts(docs, budget=0.7).agg(F.sum("taken")).first()[0]
+    assert abs(taken - 0.7 * words) <= 15
+    order = mixing.measured(docs, F.lit(1), "text", "doc_id", "source", 11)
+    largest = order.where("size > 0").groupBy(mixing.bucket_of(F.col("order"))).count().agg(F.max("count")).first()[0]
+    assert largest <= 40
+    # at the limit of two epochs nothing is taken a third time
+    assert mixing.mix(docs, budget=5).groupBy("doc_id", "text").count().where("text = ''").agg(F.max("count")).first()[0] <= 6
+    assert mixing.mix(docs, budget=5).count() == 2 * sum(t != "" for t in texts) + 6
+
+
 def test_mix_of_nothing(make_docs):
     assert mixing.mix_amounts(make_docs([])).count() == mixing.mix(make_docs([])).count() == 0
 
