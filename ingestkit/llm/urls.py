@@ -1,8 +1,8 @@
 """Web address filter: host and path rules, and boosted trees for addresses without a rule.
 
 The trees look at how an address is written: length, depth, digits, entropy, parameters, and how
-often its suffix was blocked.  They learn from addresses whose verdict is known, here those that
-the rules decide.
+often its suffix was blocked.  They learn from labelled addresses.  Where there are none, a bounded
+sample of pages is labelled by what the pages hold: shouting and strings of symbols are junk.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from ingestkit.llm.shared import stored, table
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+SAMPLE_ROWS = 20_000
+LEAF_ROWS = 10  # fewer addresses alike are chance
 
 
 @dataclass(frozen=True)
@@ -87,29 +89,55 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
     }
 
 
+def is_junk(html: Column) -> Column:
+    """Whether a page's visible text has more than one symbol to ten words, or more capitals than
+    small letters.  A page without words is not junk."""
+    seen = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", " ")
+    seen = F.regexp_replace(seen, "&(amp|lt|gt);", "&")
+    words = F.regexp_count(seen, F.lit(r"\S+"))
+    symbols = F.regexp_count(seen, F.lit(r"[#*$%&|<>]"))
+    capitals, small = F.regexp_count(seen, F.lit("[A-Z]")), F.regexp_count(seen, F.lit("[a-z]"))
+    return F.coalesce((symbols * 10 > words) | (capitals > small), F.lit(False))
+
+
+def sample_urls(urls: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` distinct addresses, those with the smallest hashes."""
+    return urls.where("url is not null").select("url").distinct().orderBy(F.xxhash64("url"), "url").limit(rows)
+
+
+def labels_from_pages(pages: DataFrame, url: str = "url", html: str = "html", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """(url, blocked) of a sample of pages; an address with several pages is blocked if one is junk."""
+    named = pages.select(F.col(url).alias("url"), F.col(html).alias("html"))
+    judged = named.join(F.broadcast(sample_urls(named, sample_rows)), "url", "left_semi").select("url", is_junk(F.col("html")).alias("blocked"))
+    return judged.groupBy("url").agg(F.max("blocked").alias("blocked"))
+
+
 class UrlModel:
     """Boosted trees over lexical features and suffix statistics."""
 
-    def __init__(self, labelled: DataFrame, sample_rows: int = 20_000, trees: int = 20, depth: int = 4):
+    def __init__(self, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, trees: int = 20, depth: int = 4):
         """``labelled`` has url and blocked (boolean).  At most ``sample_rows`` distinct addresses
-        are learned from, those with the smallest hashes.  Where only one verdict occurs, it is
-        given to all; with no labels, everything is allowed."""
+        are learned from, those with the smallest hashes: the trees from two thirds, the suffix
+        statistics from the rest, so that these say as much of new addresses as of learned ones.
+        Where only one verdict occurs, it is given to all; with no labels, everything is allowed."""
         sample = stored(
             labelled.where("url is not null and blocked is not null").groupBy("url").agg(F.max("blocked").alias("blocked"))
             .orderBy(F.xxhash64("url"), "url").limit(sample_rows),
             "labelled-urls",
         )
-        seen = {row["blocked"] for row in sample.select("blocked").distinct().collect()}
+        for_suffixes = F.pmod(F.xxhash64("url", F.lit(1)), F.lit(3)) == 0
+        taught = sample.where(~for_suffixes)
+        seen = {row["blocked"] for row in taught.select("blocked").distinct().collect()}
         self.constant = None if len(seen) == 2 else float(True in seen)
         # no more suffixes than sampled addresses; a few blocked ones do not condemn a suffix
         self.suffixes = (
-            sample.groupBy(self._suffix(host_of(F.col("url"))).alias("url_suffix"))
+            sample.where(for_suffixes).groupBy(self._suffix(host_of(F.col("url"))).alias("url_suffix"))
             .agg(((F.sum(F.col("blocked").cast("int")) + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_blocked"))
         )
         if self.constant is None:
             self.trees = GBTClassifier(
-                labelCol="label", featuresCol="url_features", maxIter=trees, maxDepth=depth, seed=7
-            ).fit(self._features(sample.withColumn("label", F.col("blocked").cast("double"))))
+                labelCol="label", featuresCol="url_features", maxIter=trees, maxDepth=depth, minInstancesPerNode=LEAF_ROWS, seed=7
+            ).fit(self._features(taught.withColumn("label", F.col("blocked").cast("double"))))
 
     @staticmethod
     def _suffix(host: Column) -> Column:
@@ -131,21 +159,19 @@ class UrlModel:
 
 
 def filter_urls(
-    pages: DataFrame, url: str = "url", keep: tuple[str, ...] = ("page_id",), rules: tuple[UrlRule, ...] = RULES, labelled: DataFrame | None = None
+    pages: DataFrame, url: str = "url", keep: tuple[str, ...] = ("page_id",), rules: tuple[UrlRule, ...] = RULES,
+    labelled: DataFrame | None = None, html: str = "html",
 ) -> DataFrame:
     """``keep`` columns, host, path, rule, verdict and block_chance for each row of ``pages``.
 
     The longest fitting rule decides; else the model does.  Without ``labelled`` (url, blocked) the
-    model learns from the rules' own verdicts.  Null and malformed addresses have an empty host and
+    model learns from the pages in column ``html``; without that too, it allows all.  Null and malformed addresses have an empty host and
     path and are judged by the model.
     """
     new = ("host", "path", "rule", "verdict", "block_chance")
     keep = tuple(c for c in keep if c not in new)
     if labelled is None:
-        ruled = pages.select(F.col(url).alias("url")).select(
-            "url", (matching_rule(host_of(F.col("url")), path_of(F.col("url")), rules)["verdict"] == "block").alias("blocked")
-        )
-        labelled = ruled.where("blocked is not null")
+        labelled = labels_from_pages(pages if html in pages.columns else pages.withColumn(html, F.lit(None).cast("string")), url, html)
     scored = UrlModel(labelled).score(pages.select(F.col(url).alias("url"), F.struct(*keep).alias("kept")))
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     judged = scored.select("kept", host.alias("host"), path.alias("path"), "block_chance").withColumn(

@@ -79,6 +79,24 @@ def test_address_rules_and_model(spark):
     assert {r["verdict"] for r in urls.filter_urls(pages.limit(3)).collect()} == {"allow"}
 
 
+def test_addresses_learn_from_their_pages(spark):
+    rng = random.Random(4)
+    prose, junk = "<p>Some plain words about the weather.</p>", "<script>if (A<B) C</script><p>WIN $$$ NOW *** BUY</p>"
+    rows = []
+    for i in range(1200):
+        bad = i % 3 == 0
+        name = "".join(rng.choices("abcdefgimnorst", k=7))
+        url = f"http://{name}-{rng.randint(100, 999)}.example.{rng.choice(['net', 'org'])}/x{rng.getrandbits(40)}" if bad else f"http://{name}.example.{rng.choice(['net', 'org'])}/en/{i}"
+        rows.append((i, url, junk if bad else prose))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    # the pages of every fourth address are not shown to the model
+    labelled = urls.labels_from_pages(pages.where("page_id % 4 > 0"))
+    assert {r["url"]: r["blocked"] for r in labelled.collect()} == {u: h == junk for i, u, h in rows if i % 4}
+    verdicts = {r["page_id"]: r["verdict"] for r in urls.filter_urls(pages, labelled=labelled).collect()}
+    held = range(0, 1200, 4)
+    assert sum((verdicts[i] == "block") == (i % 3 == 0) for i in held) >= 0.95 * len(held)
+
+
 def plain_targets(sizes):
     order = sorted(sizes, key=lambda s: (s is None, s))
     weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
