@@ -56,15 +56,18 @@ GROUP BY ALL
 
 # ---------------------------------------------------------------- latest version per uid
 
-def latest_per_uid(scans: DataFrame, landing: DataFrame) -> DataFrame:
+LAST_TIES = ("parcel_no", "shipper_account", "hub_code", "scan_type")
+
+
+def latest_per_uid(scans: DataFrame, landing: DataFrame, last_ties: tuple[str, ...] = LAST_TIES) -> DataFrame:
     """One row per scan_uid: the version from the latest-arriving file (ties: greater path);
-    within a file, the latest scanned_at, then the greatest weight (nulls last)."""
+    within a file, the latest scanned_at, then the greatest weight (nulls last), then the greatest
+    values of ``last_ties``, the rest of the columns in the order that decides."""
     files = landing.select("file_id", "modified_at", F.col("path").alias("file_path"))
     joined = join_lookup(scans, files, "file_id")
     pick = F.max(
         F.struct(
-            "modified_at", "file_path", "scanned_at", "weight_kg",
-            "parcel_no", "shipper_account", "hub_code", "scan_type",
+            "modified_at", "file_path", "scanned_at", "weight_kg", *last_ties
         )
     ).alias("v")
     best = joined.groupBy("scan_uid").agg(pick)
