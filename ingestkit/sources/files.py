@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from ingestkit.functions.columns import timestamp_to_date
 from ingestkit.functions.parsing import strict_cast
 from ingestkit.spec import CsvDialect
+from ingestkit.storage import shared_listing
 
 FILE_COLUMN = "_source_file"
 # Record position inside a landing file: the split a record was read from, then its order in it.
@@ -95,7 +96,8 @@ def read_csv(
             out = out.withColumn(k, F.lit(None).cast("string" if k == FILE_COLUMN else "bigint"))
         return out
     places = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    raw = csv_records(spark.read, paths, schema, dialect, dict(zip(keep, places, strict=False)))
+    with shared_listing(spark):
+        raw = csv_records(spark.read, paths, schema, dialect, dict(zip(keep, places, strict=False)))
     return type_text_columns(raw, schema, keep)
 
 
@@ -109,7 +111,9 @@ def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         columns = [T.StructField(FILE_COLUMN, T.StringType()), T.StructField("line", T.StringType())]
         places = [T.StructField(c, T.LongType()) for c in POSITION_COLUMNS]
         return empty_frame(spark, T.StructType(columns + places))
-    return spark.read.text(paths).select(
+    with shared_listing(spark):
+        text = spark.read.text(paths)
+    return text.select(
         F.col("_metadata.file_path").alias(FILE_COLUMN),
         F.col("value").alias("line"),
         F.col("_metadata.file_block_start").alias(POSITION_COLUMNS[0]),
@@ -148,7 +152,7 @@ def parquet_read_schema(spark: SparkSession, paths: list[str], target: T.StructT
         return target
     found = {f.name.lower(): f.dataType for f in spark.read.parquet(paths[0]).schema.fields}
     if any(c.lower() not in found for c in date_cols):
-        merged = spark.read.option("mergeSchema", "true").parquet(*paths).schema
+        merged = read_parquet_merged(spark, paths).schema
         found = {f.name.lower(): f.dataType for f in merged.fields}
     fields = []
     for f in target.fields:
@@ -181,7 +185,8 @@ def read_parquet(
         out = empty_frame(spark, target)
         return out.withColumn(FILE_COLUMN, F.lit(None).cast("string")) if with_file else out
     schema = parquet_read_schema(spark, paths, target)
-    raw = spark.read.schema(schema).parquet(*paths)
+    with shared_listing(spark):
+        raw = spark.read.schema(schema).parquet(*paths)
     if with_file:
         raw = raw.withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
     return bind_parquet(raw, target, (FILE_COLUMN,) if with_file else ())
@@ -192,7 +197,8 @@ def read_parquet_merged(spark: SparkSession, paths: list[str]) -> DataFrame:
     missing columns are null and every column keeps the files' type."""
     if not paths:
         return spark.createDataFrame([], T.StructType([]))
-    return spark.read.option("mergeSchema", "true").parquet(*paths)
+    with shared_listing(spark):
+        return spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
 def infer_parquet_schema(spark: SparkSession, paths: list[str]) -> T.StructType:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingestkit.functions.columns import HISTORY_COLUMNS, LINEAGE_COLUMNS
+from ingestkit.storage import shared_listing
 
 LOAD_ID = "_load_id"
 
@@ -119,4 +120,5 @@ def read_target(spark: SparkSession, name: str) -> DataFrame:
 def count_rows(spark: SparkSession, name: str) -> int:
     """Rows of a target (Parquet answers a count from file footers)."""
     spark.catalog.refreshTable(name)
-    return spark.table(name).count()
+    with shared_listing(spark):
+        return spark.table(name).count()

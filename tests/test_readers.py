@@ -98,3 +98,18 @@ def test_manifest_rules_and_file_text(spark, scratch):
     pm = landing_manifest(spark, "/landing/x/", "parquet", root)
     assert [r.name for r in pm.collect()] == ["e.parquet"]
     assert landing_manifest(spark, "/landing/missing/", "csv", root).count() == 0
+
+
+def test_many_files_are_listed_by_few_tasks(spark, scratch):
+    for i in range(60):
+        pq.write_table(pa.table({"id": pa.array([i], pa.int64())}), f"{scratch}/{i}.parquet")
+    context = spark.sparkContext
+    context.setJobGroup(scratch, "listing")
+    try:
+        found = read_parquet(spark, [f"{scratch}/{i}.parquet" for i in range(60)], T.StructType([T.StructField("id", T.LongType())]))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= context.defaultParallelism
+    assert found.count() == 60
