@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from ingestkit.functions.columns import LINEAGE_COLUMNS
 from ingestkit.operators import plain_tables
-from ingestkit.tables import LOAD_ID, data_schema, quote_name
+from ingestkit.tables import LOAD_ID, data_schema, has_load_partition, quote_name
 
 
 def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -61,6 +61,11 @@ def add_lineage_columns(table: str, batch: DataFrame) -> list[str]:
     return evolve_schema(batch.sparkSession, table, lineage)
 
 
+def keeps_load_ids(spark: SparkSession, table: str) -> bool:
+    """Whether the rows of one load can be told from others in a table."""
+    return has_load_partition(spark, table) or bool(plain_tables.plain_table(spark, table))
+
+
 def load_partitions(spark: SparkSession, table: str) -> list[str]:
     """Load ids of the rows in a table.  In a plain table, rows that no load wrote have an empty id."""
     if plain := plain_tables.plain_table(spark, table):

@@ -35,6 +35,7 @@ from ingestkit.operators.writes import (
     detach_partitions,
     add_lineage_columns,
     evolve_schema,
+    keeps_load_ids,
     load_partitions,
     partition_rows,
     write_batch,
@@ -48,7 +49,7 @@ from ingestkit.sources.files import (
 )
 from ingestkit.sources.manifest import dataset_manifest, is_data_file
 from ingestkit.spec import DATA_SUFFIXES, DatasetSpec
-from ingestkit.storage import join_path, list_names, path_exists, read_text, write_text
+from ingestkit.storage import join_path, list_names, path_exists, read_text, shared_listing, write_text
 from ingestkit.tables import business_schema, count_rows, table_schema
 
 BATCH_RECORD_SCHEMA = T.StructType(
@@ -149,16 +150,24 @@ def open_stream(
     return bind_parquet(raw, business)
 
 
+def current_log(names: list[str]) -> list[str]:
+    """Files of a stream's log that together hold every entry once: the last compacted one, which repeats
+    all entries before it, and those written since."""
+    entries = {int(name.split(".")[0]): name for name in sorted(names) if re.fullmatch(r"\d+(\.compact)?", name)}
+    start = max((at for at, name in entries.items() if name.endswith(".compact")), default=0)
+    return [name for at, name in sorted(entries.items()) if at >= start]
+
+
 def stream_files(spark: SparkSession, spec: DatasetSpec, checkpoint: str) -> DataFrame:
     """The data files that a stream has taken, from the file log in its checkpoint: ``file_entry``
     (the log entry, one or more for a micro-batch) and the columns of a manifest."""
     location = f"{checkpoint}/sources/0"
     schema = "path string, batchId bigint"
-    if path_exists(spark, location):
-        log = spark.read.schema(schema).json(location).where(F.col("path").isNotNull())
+    entries = current_log(list_names(spark, location))
+    if entries:
+        log = spark.read.schema(schema).json([f"{location}/{name}" for name in entries]).where(F.col("path").isNotNull())
     else:
         log = spark.createDataFrame([], schema)
-    # the log is compacted now and then, which repeats its entries
     taken = log.select(
         F.col("batchId").alias("file_entry"), F.lit(source_folder(spec)).alias("folder"),
         file_name_of(F.col("path")).alias("name"), F.col("path").alias("file_path"),
@@ -222,6 +231,7 @@ def stream_load(
     stream = shape_batch(open_stream(spark, spec, storage_root, business, max_files), spec, now)
     before = count_rows(spark, target)
     generation_prefix = f"g{generation:06d}-"
+    stored_before = set(load_partitions(spark, target)) if keeps_load_ids(spark, target) else set()
 
     def write_micro_batch(batch: DataFrame, batch_id: int) -> None:
         # the rows of the micro-batch are observed on the write itself: one pass
@@ -229,7 +239,7 @@ def stream_load(
         batch = batch.observe(observed, F.count(F.lit(1)).alias("rows"))
         load_id = f"g{generation:06d}-b{batch_id:09d}"
         # a replayed micro-batch replaces what its first attempt stored
-        replaced = partition_rows(batch.sparkSession, target, load_id)
+        replaced = partition_rows(batch.sparkSession, target, load_id) if load_id in stored_before else 0
         add_lineage_columns(target, batch)
         write_batch(batch, target, load_id, replace_all=False)
         record = {
@@ -239,12 +249,14 @@ def stream_load(
         }
         save_json(batch.sparkSession, f"{state_dir}/batches/g{generation:06d}-b{batch_id:09d}.json", record)
 
-    query = (
-        stream.writeStream.foreachBatch(write_micro_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    # a stream keeps the settings that it starts with, so its micro-batches are listed like this too
+    with shared_listing(spark):
+        query = (
+            stream.writeStream.foreachBatch(write_micro_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     try:
         query.awaitTermination()
     except Exception:

@@ -14,7 +14,7 @@ import pytest
 
 from ingestkit.sources.files import number_lines, read_lines
 from ingestkit.spec import ConfigError
-from ingestkit.streaming.file_stream import micro_batch_report
+from ingestkit.streaming.file_stream import micro_batch_report, stream_files
 from ingestkit.streaming.scan_dedupe import run_scan_dedupe
 from test_ingest import T1, T2, Landing
 
@@ -29,6 +29,18 @@ def test_empty_files_take_places_in_micro_batches(spark, scratch):
     assert z.landed() == []
 
 
+def test_a_long_stream_log_is_read_once(spark, scratch):
+    z = Landing(spark, scratch, load_type="incremental_load", processing="auto_loader")
+    names = [f"{i:02d}.csv" for i in range(12)]
+    for i, name in enumerate(names):
+        z.land(name, [f"{i},a"])
+    assert z.run(T1, max_files=1).processed_file == ", ".join(names)
+    taken = stream_files(spark, z.spec, f"{z.state}/ds/checkpoints/gen-000000")
+    assert sorted((r.file_entry, r.name) for r in taken.collect()) == list(enumerate(names))
+    # ten entries were compacted into one file, which replaces them
+    assert len(taken.inputFiles()) == 3
+
+
 def test_a_stream_can_read_one_file_of_a_folder(spark, scratch):
     z = Landing(spark, scratch, load_type="incremental_load", processing="structured_streaming")
     z.spec = z.spec.with_options(source_loc="/landing/ds/in[1] x.csv")
