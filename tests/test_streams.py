@@ -12,8 +12,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ingestkit.operators.writes import align_to_target, write_partition
 from ingestkit.sources.files import number_lines, read_lines
 from ingestkit.spec import ConfigError
+from ingestkit.streaming import file_stream
 from ingestkit.streaming.file_stream import micro_batch_report, stream_files
 from ingestkit.streaming.scan_dedupe import run_scan_dedupe
 from test_ingest import T1, T2, Landing
@@ -41,6 +43,26 @@ def test_a_long_stream_log_is_read_once(spark, scratch):
     assert len(taken.inputFiles()) == 3
 
 
+def test_micro_batches_share_what_a_run_looks_up_once(spark, scratch, monkeypatch):
+    looked_up = []
+    real = file_stream.add_lineage_columns
+    monkeypatch.setattr(file_stream, "add_lineage_columns", lambda *args: looked_up.append(args[0]) or real(*args))
+    z = Landing(spark, scratch, load_type="incremental_load", processing="auto_loader")
+    for i in range(3):
+        z.land(f"{i}.csv", [f"{i},a"])
+    z.run(T1, max_files=1)
+    assert z.rows() == [(0, "a"), (1, "a"), (2, "a")] and looked_up == [z.table]
+    assert micro_batch_report(spark, z.spec, f"{z.state}/ds").count() == 3
+
+
+def test_a_column_added_after_alignment_is_null(spark, scratch):
+    z = Landing(spark, scratch, load_type="incremental_load", processing="auto_loader")
+    rows = align_to_target(spark.createDataFrame([(1, "a")], "id int, v string"), z.table)
+    spark.sql(f"ALTER TABLE {z.table} ADD COLUMNS (colour string)")
+    write_partition(rows, z.table, "load")
+    assert [(r.id, r.v, r.colour) for r in spark.table(z.table).collect()] == [(1, "a", None)]
+
+
 def test_a_stream_can_read_one_file_of_a_folder(spark, scratch):
     z = Landing(spark, scratch, load_type="incremental_load", processing="structured_streaming")
     z.spec = z.spec.with_options(source_loc="/landing/ds/in[1] x.csv")
