@@ -77,6 +77,12 @@ SEED = "array<struct<seed:long,at:int,around:binary>>"
 SEED_ARROW = pa.list_(pa.struct([("seed", pa.int64()), ("at", pa.int32()), ("around", pa.binary())]))
 
 
+def once(function):
+    """``function`` marked so that Spark computes it once a row.  A filter on its result would else compute
+    it a second time, in a Python worker of its own."""
+    return function.asNondeterministic()
+
+
 def seed_rows(
     text: str | Column, outside: int, wanted: HashFilter | None = None, lengths: Iterable[int] = ()
 ) -> Column:
@@ -111,9 +117,10 @@ def seed_rows(
         )
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
 
-    return found(text)
+    return once(found)(text)
 
 
+@once
 @F.arrow_udf(T.IntegerType())
 def equal_words(a: pa.Array, b: pa.Array, stretch: pa.Array) -> pa.Array:
     """Most equal words, position by position, in any stretch of the given length."""

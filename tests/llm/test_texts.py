@@ -187,3 +187,10 @@ def test_leaks_with_replaced_words(spark, make_docs):
     assert clean.columns == make_docs(texts).columns
     assert decontaminate.drop_leaks(make_docs(texts), benchmark.limit(0)).count() == len(texts)
     assert decontaminate.find_leaks(make_docs([]), benchmark).count() == 0
+
+
+def test_leak_search_runs_python_once_a_text_and_once_a_hit(spark, make_docs, capsys):
+    # each further step would hold a Python worker, and its memory, for every core
+    benchmark = spark.createDataFrame([(1, "one two three four five six seven eight nine ten eleven twelve")], "item_id long, text string")
+    decontaminate.find_leaks(make_docs(["some text"]), benchmark).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 2
